@@ -120,26 +120,38 @@ def raw_rows(payloads: DataFrame, environment: str, ingested_at: Column) -> Data
                         F.lit(None).cast(f.dataType).alias(f.name) for f in POSTING_VERSIONS.fields])
 
 
-def load_new_versions(store: Store, payloads: DataFrame, order_cols: list[str], environment: str,
-                      ingested_at=None) -> DataFrame:
-    """Insert-if-absent load of payloads in ``order_cols`` order into the raw store.
+def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[str], ingested_at=None) -> DataFrame:
+    """The payloads an insert-if-absent load in ``order_cols`` order would store on top of
+    ``stored``, with new ``id`` (following the order, above every stored id), ``seq`` and
+    ``ingested_at``; materialized.
 
     ``payloads`` carries the payload columns, ``hash`` (its own content hash, or null to use the
-    version hash) and ``payload_json``.  New ids follow the order, above every stored id.
-    Returns the inserted payload rows with their new ``id`` (materialized).
+    version hash) and ``payload_json``.
     """
-    stored = store.read("posting_versions")
     start = next_id_after(stored)
     when = _time_value(ingested_at, stored)
     hashed = payloads.withColumn("hash", F.coalesce(F.col("hash"), version_hash_of()))
     ordered = ordered_ids(hashed, order_cols, "ord")
     kept = first_versions(ordered, stored_version_keys(stored), order="ord")
     inserted = ordered_ids(kept.drop("ord"), order_cols, "id", start=start)
-    inserted = inserted.withColumn("seq", F.col("id") - start).withColumn("ingested_at", when).checkpoint()
+    return inserted.withColumn("seq", F.col("id") - start).withColumn("ingested_at", when).checkpoint()
+
+
+def load_new_versions(store: Store, payloads: DataFrame, order_cols: list[str], environment: str,
+                      ingested_at=None) -> DataFrame:
+    """Insert-if-absent load of payloads into the raw store (see ``plan_new_versions``);
+    returns the inserted payload rows with their new ``id``."""
+    inserted = plan_new_versions(store.read("posting_versions"), payloads, order_cols, ingested_at)
     store.append("posting_versions", raw_rows(inserted, environment, F.col("ingested_at")))
     return inserted
 
 
+def feed_payload_rows(lines: DataFrame) -> DataFrame:
+    """Loadable feed payloads (source not blank) shaped for ``plan_new_versions``."""
+    payloads = feed_payloads(lines).filter(non_blank(F.col("source")))
+    return payloads.withColumnRenamed("line", "payload_json").withColumnRenamed("content_hash", "hash")
+
+
 def feed_load_raw(store: Store, lines: DataFrame, environment: str = "production", ingested_at=None) -> DataFrame:
     """Load JSONL feed lines into the raw store, quarantining unreadable lines.
 
@@ -148,9 +160,7 @@ def feed_load_raw(store: Store, lines: DataFrame, environment: str = "production
     """
     checkpoint_root(store.spark)
     feed_quarantine(lines).write.mode("append").parquet(f"{store.root}/feed_quarantine")
-    payloads = feed_payloads(lines).filter(non_blank(F.col("source")))
-    payloads = payloads.withColumnRenamed("line", "payload_json").withColumnRenamed("content_hash", "hash")
-    inserted = load_new_versions(store, payloads, ["file_name", "line_no"], environment, ingested_at)
+    inserted = load_new_versions(store, feed_payload_rows(lines), ["file_name", "line_no"], environment, ingested_at)
     return inserted.select("file_name", "line_no", "source", "url", "title", F.col("hash").alias("content_hash"),
                            F.lit(environment).alias("environment"), "ingested_at")
 

@@ -137,8 +137,9 @@ def _utc_iso_seconds(seconds: Column) -> Column:
     return F.when(in_range, text)
 
 
-def _arbeitnow_included_pages(pages: DataFrame) -> DataFrame:
-    """Pages a reader following ``links.next`` from page 1 would read, with their items.
+def arbeitnow_page_chain(pages: DataFrame) -> DataFrame:
+    """Per landed arbeitnow page: whether a reader following ``links.next`` from page 1 reads it
+    (``included``), whether it would ask for the next page (``goes_on``) and its ``data`` items.
 
     A page is read when every earlier page 1..p-1 is present, a JSON object with a non-empty
     ``data`` array and a non-blank ``links.next``, and p is at most the page limit.
@@ -151,12 +152,41 @@ def _arbeitnow_included_pages(pages: DataFrame) -> DataFrame:
     goes_on = valid & non_blank(F.col("doc.links").getItem("next")) & (F.col("page") < ARBEITNOW_MAX_PAGES)
     w = Window.partitionBy("batch_id").orderBy("page")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    p = (p.withColumn("_valid", valid)
+    p = (p.withColumn("_valid", valid).withColumn("goes_on", goes_on)
          .withColumn("_rn", F.row_number().over(w))
          .withColumn("_prior_ok", F.coalesce(F.min(goes_on.cast("int")).over(earlier), F.lit(1))))
     included = (F.col("_valid") & (F.col("page") == F.col("_rn")) & (F.col("_prior_ok") == 1)
                 & (F.col("page") <= ARBEITNOW_MAX_PAGES))
-    return p.filter(included).select("batch_id", "page", F.col("doc.data").alias("data"))
+    return p.select("batch_id", "page", included.alias("included"), "goes_on", F.col("doc.data").alias("data"))
+
+
+def _arbeitnow_included_pages(pages: DataFrame) -> DataFrame:
+    return arbeitnow_page_chain(pages).filter(F.col("included")).select("batch_id", "page", "data")
+
+
+def batch_completeness(pages: DataFrame) -> DataFrame:
+    """(batch_id, source, complete): whether a batch's landed pages are all a reader would fetch.
+
+    Single-response boards are complete once page 1 is there.  For the paged board the reader
+    follows links from page 1; the batch is complete when the last page it reads asks for no
+    next page, or the next page has landed (and ends the chain by being unusable).
+    """
+    pages = unique_pages(pages.select("batch_id", "source", "page", "body"))
+    chain = arbeitnow_page_chain(pages.filter(F.col("source") == "arbeitnow"))
+    paged = chain.groupBy("batch_id").agg(
+        F.max(F.when(F.col("included"), F.col("page"))).alias("last"),
+        F.max_by(F.col("goes_on"), F.when(F.col("included"), F.col("page"))).alias("last_goes_on"),
+        F.collect_set("page").alias("pages"))
+    paged_complete = paged.select(
+        "batch_id", (F.array_contains("pages", 1)
+                     & (F.col("last").isNull() | ~F.col("last_goes_on")
+                        | F.array_contains("pages", F.col("last") + 1))).alias("paged_complete"))
+    summary = pages.groupBy("batch_id").agg(F.min("source").alias("source"),
+                                            F.max((F.col("page") == 1).cast("int")).alias("has_first"))
+    return summary.join(paged_complete, "batch_id", "left").select(
+        "batch_id", "source",
+        F.when(F.col("source") == "arbeitnow", F.coalesce("paged_complete", F.lit(False)))
+        .otherwise(F.col("has_first") == 1).alias("complete"))
 
 
 def arbeitnow_items(pages: DataFrame, every_page: bool = False) -> DataFrame:
