@@ -33,4 +33,5 @@ def stale_skill_pairs(skills: DataFrame, jobs: DataFrame, skill_terms: DataFrame
     job_ids = jobs.select(F.col("id").alias("job_id")).distinct().withColumn("has_job", F.lit(True))
     rows = skills.select("job_id", "skill").join(known, "skill", "left").join(job_ids, "job_id", "left")
     reason = F.when(F.col("known").isNull(), F.lit("unknown_skill")).when(F.col("has_job").isNull(), F.lit("missing_job"))
-    return rows.select("job_id", "skill", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return rows.select("job_id", "skill", reason.alias("reason")).filter(F.col("reason").isNotNull()) \
+        .dropDuplicates(["job_id", "skill"])

@@ -20,14 +20,8 @@ def current_run_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _CURRENT_RUNS_CTE = """
-cur as (select run_id, arg_max(source, state_seq) as source, arg_max(search, state_seq) as search,
-               arg_max(run_limit, state_seq) as run_limit, arg_max(environment, state_seq) as environment,
-               arg_max(status, state_seq) as status, arg_max(started_at, state_seq) as started_at,
-               arg_max(finished_at, state_seq) as finished_at, arg_max(fetched, state_seq) as fetched,
-               arg_max(inserted_raw, state_seq) as inserted_raw, arg_max(inserted_jobs, state_seq) as inserted_jobs,
-               arg_max(inserted_skills, state_seq) as inserted_skills, arg_max(warnings, state_seq) as warnings,
-               arg_max(error, state_seq) as error
-        from run_events group by run_id),
+cur as (select * from run_events
+        qualify row_number() over (partition by run_id order by state_seq desc) = 1),
 runs as (select run_id, source, nullif(search, '') as search, run_limit, environment, status,
                 timezone('UTC', started_at) as started_at,
                 case when status <> 'running' then timezone('UTC', finished_at) end as finished_at,
@@ -241,7 +235,7 @@ def stale_skill_pairs_job(spark: SparkSession, tables_dir: str, dictionary: str
 
 
 STALE_SKILL_PAIRS_SQL = """
-select job_id, skill,
+select distinct job_id, skill,
        case when skill not in (select skill from skill_terms where dictionary = 'default') then 'unknown_skill'
             else 'missing_job' end as reason
 from posting_skills
