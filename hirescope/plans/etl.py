@@ -120,13 +120,15 @@ def raw_rows(payloads: DataFrame, environment: str, ingested_at: Column) -> Data
                         F.lit(None).cast(f.dataType).alias(f.name) for f in POSTING_VERSIONS.fields])
 
 
-def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[str], ingested_at=None) -> DataFrame:
+def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[str], ingested_at=None,
+                      seq_col: str | None = None) -> DataFrame:
     """The payloads an insert-if-absent load in ``order_cols`` order would store on top of
     ``stored``, with new ``id`` (following the order, above every stored id), ``seq`` and
     ``ingested_at``; materialized.
 
     ``payloads`` carries the payload columns, ``hash`` (its own content hash, or null to use the
-    version hash) and ``payload_json``.
+    version hash) and ``payload_json``.  ``seq`` is ``seq_col`` when given (the payload's position
+    in its run), else the position in this load.
     """
     start = next_id_after(stored)
     when = _time_value(ingested_at, stored)
@@ -134,14 +136,15 @@ def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[s
     ordered = ordered_ids(hashed, order_cols, "ord")
     kept = first_versions(ordered, stored_version_keys(stored), order="ord")
     inserted = ordered_ids(kept.drop("ord"), order_cols, "id", start=start)
-    return inserted.withColumn("seq", F.col("id") - start).withColumn("ingested_at", when).checkpoint()
+    seq = F.col(seq_col).cast("long") if seq_col else F.col("id") - start
+    return inserted.withColumn("seq", seq).withColumn("ingested_at", when).checkpoint()
 
 
 def load_new_versions(store: Store, payloads: DataFrame, order_cols: list[str], environment: str,
-                      ingested_at=None) -> DataFrame:
+                      ingested_at=None, seq_col: str | None = None) -> DataFrame:
     """Insert-if-absent load of payloads into the raw store (see ``plan_new_versions``);
     returns the inserted payload rows with their new ``id``."""
-    inserted = plan_new_versions(store.read("posting_versions"), payloads, order_cols, ingested_at)
+    inserted = plan_new_versions(store.read("posting_versions"), payloads, order_cols, ingested_at, seq_col)
     store.append("posting_versions", raw_rows(inserted, environment, F.col("ingested_at")))
     return inserted
 

@@ -109,7 +109,8 @@ def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, enviro
         warnings = payload_warnings(payloads)
         valid = payloads.filter(F.col("missing") == "").withColumn("payload_json", _payload_json()) \
             .withColumnRenamed("content_hash", "hash")
-        inserted = load_new_versions(store, valid, ["batch_ord", "page", "item_pos"], environment, ingested_at)
+        inserted = load_new_versions(store, valid, ["batch_ord", "page", "item_pos"], environment, ingested_at,
+                                     seq_col="pos")
         if stop_after == "raw":
             raise IngestInterrupted("stopped after the raw write")
         new_jobs = build_jobs(store).new_jobs
@@ -158,10 +159,11 @@ def load_landed_raw_only(store: Store, pages: DataFrame, environment: str = "pro
     """
     remotive = pages.filter(F.col("source") == "remotive")
     batches = landed_batches(remotive).select("batch_id", "batch_ord")
-    payloads = canonical(NORMALIZERS["remotive"](remotive, None, limit)).join(batches, "batch_id")
+    payloads = canonical(NORMALIZERS["remotive"](remotive, None, limit)).join(batches, "batch_id") \
+        .withColumn("pos", F.row_number().over(Window.partitionBy("batch_id").orderBy("page", "item_pos")) - 1)
     payloads = payloads.withColumn("payload_json", _payload_json()).withColumn("hash", F.lit(None).cast("string"))
     inserted = load_new_versions(store, payloads.drop("content_hash"), ["batch_ord", "page", "item_pos"],
-                                 environment, ingested_at)
+                                 environment, ingested_at, seq_col="pos")
     return inserted.select("batch_id", "item_pos", "url", "title", F.col("hash").alias("content_hash"),
                            F.lit(environment).alias("environment"), "ingested_at")
 
