@@ -27,6 +27,15 @@ def skill_pattern(terms: list[str]) -> str:
     return f"(?<!{_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
 
 
+def _mentions_any(lowered: Column, terms: list[str]) -> Column:
+    """Cheap substring pre-check so the word-boundary regex only runs on texts holding a term."""
+    out = None
+    for term in terms:
+        hit = F.instr(lowered, term) > 0
+        out = hit if out is None else out | hit
+    return out
+
+
 def load_dictionary(skill_terms: DataFrame, dictionary: str) -> dict[str, list[str]]:
     """Terms of one dictionary as {skill: [terms]}; fails if the dictionary is unreasonably large."""
     rows = (skill_terms.filter(F.col("dictionary") == dictionary)
@@ -44,7 +53,8 @@ def load_dictionary(skill_terms: DataFrame, dictionary: str) -> dict[str, list[s
 def named_skills(text: Column, dictionary: dict[str, list[str]]) -> Column:
     """array<string> of the skills whose terms appear as whole words in lower(text); [] for null."""
     lowered = F.lower(text)
-    hits = [F.when(lowered.rlike(skill_pattern(terms)), F.lit(skill)) for skill, terms in sorted(dictionary.items())]
+    hits = [F.when(_mentions_any(lowered, terms) & lowered.rlike(skill_pattern(terms)), F.lit(skill))
+            for skill, terms in sorted(dictionary.items())]
     if not hits:
         return F.array().cast("array<string>")
     return F.coalesce(F.array_compact(F.array(*hits)), F.array().cast("array<string>"))

@@ -20,12 +20,16 @@ Two rules decide what is stored:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import is_blank, non_blank
 from hirescope.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
 def first_versions(candidates: DataFrame, stored: DataFrame | None = None, order: str = "ord",
                    hash_col: str = "hash", url_col: str = "url") -> DataFrame:
@@ -65,7 +69,9 @@ def accept_in_order(candidates: DataFrame, claimed_urls: DataFrame | None = None
                                    key_col, "left_anti")
     accepted: list[DataFrame] = []
     remaining = remaining.checkpoint()
+    rounds = 0
     while not remaining.isEmpty():
+        rounds += 1
         low_url = remaining.groupBy(url_col).agg(F.min(order).alias(order))
         low_key = remaining.groupBy(key_col).agg(F.min(order).alias(order))
         winners = (remaining.join(low_url, [url_col, order], "left_semi")
@@ -73,6 +79,7 @@ def accept_in_order(candidates: DataFrame, claimed_urls: DataFrame | None = None
         accepted.append(winners)
         remaining = (remaining.join(winners.select(url_col), url_col, "left_anti")
                      .join(winners.select(key_col), key_col, "left_anti")).checkpoint()
+    log.info("two-key dedup finished after %d rounds", rounds)
     if not accepted:
         return candidates.select(order, url_col, key_col).limit(0)
     out = accepted[0]

@@ -133,7 +133,8 @@ def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[s
     start = next_id_after(stored)
     when = _time_value(ingested_at, stored)
     hashed = payloads.withColumn("hash", F.coalesce(F.col("hash"), version_hash_of()))
-    ordered = ordered_ids(hashed, order_cols, "ord")
+    # The load order as one comparable key: group minima over it need no global sort.
+    ordered = hashed.withColumn("ord", F.struct(*order_cols))
     kept = first_versions(ordered, stored_version_keys(stored), order="ord")
     inserted = ordered_ids(kept.drop("ord"), order_cols, "id", start=start)
     seq = F.col(seq_col).cast("long") if seq_col else F.col("id") - start
