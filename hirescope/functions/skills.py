@@ -1,9 +1,19 @@
 """Whole-word skill matching against a dictionary of terms.
 
 A skill is named when the lower-cased text holds one of its terms with no letter, digit or
-underscore (any script) directly before or after it.  The dictionary is a small dimension
-table; it is read once, bounded in size, and compiled into one JVM regex per skill so the
-tagging stays inside whole-stage code generation.
+underscore (any script) directly before or after it.
+
+Two exact ways to evaluate that rule:
+
+* A small dictionary is read once and compiled into one JVM regex per skill, so tagging stays
+  inside whole-stage code generation and needs no shuffle.
+* A dictionary of any size is matched by a join.  A term splits into a prefix of symbols, a
+  core that starts and ends with a word character, and a suffix of symbols.  A text yields its
+  word grams: every run of 1..M consecutive words with the separators between them, plus the
+  separator runs on either side.  The term occurs as a whole word exactly where its core equals
+  a gram, the separator before the gram ends with the prefix and the one after starts with the
+  suffix, and neither symbol part swallows a whole separator that borders another word.
+  Terms made of symbols only have no core; they stay on the compiled regex.
 """
 
 from __future__ import annotations
@@ -13,9 +23,11 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary is compiled into the query plan, so its size must stay small.
-MAX_DICTIONARY_TERMS = 5000
+# A dictionary up to this many terms is compiled into the query plan; larger ones are joined.
+MAX_COMPILED_TERMS = 5000
 _WORD_CHAR = r"[\p{L}\p{N}_]"
+_WORD_RUN = r"[\p{L}\p{N}_]+"
+_NON_WORD = r"[^\p{L}\p{N}_]"
 
 
 def _quote(term: str) -> str:
@@ -36,18 +48,31 @@ def _mentions_any(lowered: Column, terms: list[str]) -> Column:
     return out
 
 
-def load_dictionary(skill_terms: DataFrame, dictionary: str) -> dict[str, list[str]]:
-    """Terms of one dictionary as {skill: [terms]}; fails if the dictionary is unreasonably large."""
-    rows = (skill_terms.filter(F.col("dictionary") == dictionary)
-            .select("skill", F.lower("term").alias("term")).distinct()
-            .limit(MAX_DICTIONARY_TERMS + 1).collect())
-    if len(rows) > MAX_DICTIONARY_TERMS:
-        raise ValueError(f"dictionary {dictionary!r} has more than {MAX_DICTIONARY_TERMS} terms")
-    terms: dict[str, list[str]] = defaultdict(list)
+def dictionary_terms(skill_terms: DataFrame, dictionary: str) -> DataFrame:
+    """(skill, term) of one dictionary, terms lower-cased, without blanks or repeats."""
+    return (skill_terms.filter(F.col("dictionary") == dictionary)
+            .select("skill", F.lower("term").alias("term"))
+            .filter(F.col("skill").isNotNull() & F.col("term").isNotNull() & (F.col("term") != ""))
+            .distinct())
+
+
+def compile_terms(terms: DataFrame, limit: int = MAX_COMPILED_TERMS) -> dict[str, list[str]] | None:
+    """``terms`` (skill, term) as {skill: [terms]}, or None when it holds more than ``limit`` rows."""
+    rows = terms.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    out: dict[str, list[str]] = defaultdict(list)
     for row in rows:
-        if row.skill is not None and row.term:
-            terms[row.skill].append(row.term)
-    return dict(terms)
+        out[row.skill].append(row.term)
+    return dict(out)
+
+
+def load_dictionary(skill_terms: DataFrame, dictionary: str) -> dict[str, list[str]]:
+    """Terms of one dictionary as {skill: [terms]}, for compiling; fails above the compile limit."""
+    compiled = compile_terms(dictionary_terms(skill_terms, dictionary))
+    if compiled is None:
+        raise ValueError(f"dictionary {dictionary!r} has more than {MAX_COMPILED_TERMS} terms; match it by join")
+    return compiled
 
 
 def named_skills(text: Column, dictionary: dict[str, list[str]]) -> Column:
@@ -58,3 +83,60 @@ def named_skills(text: Column, dictionary: dict[str, list[str]]) -> Column:
     if not hits:
         return F.array().cast("array<string>")
     return F.coalesce(F.array_compact(F.array(*hits)), F.array().cast("array<string>"))
+
+
+# ---------------------------------------------------------------- matching by join
+
+def term_shapes(terms: DataFrame) -> DataFrame:
+    """(skill, term, prefix, core, suffix, words): the symbol prefix, the core from the first to
+    the last word character, the symbol suffix and the number of word runs in the core."""
+    term = F.col("term")
+    core = F.regexp_extract(term, f"(?s){_WORD_CHAR}(?:.*{_WORD_CHAR})?", 0)
+    return terms.select(
+        "skill", "term",
+        F.regexp_extract(term, f"^{_NON_WORD}*", 0).alias("prefix"),
+        core.alias("core"),
+        F.regexp_extract(term, f"{_NON_WORD}*$", 0).alias("suffix"),
+        F.size(F.regexp_extract_all(core, F.lit(_WORD_RUN), 0)).alias("words"))
+
+
+def word_runs(text: Column) -> tuple[Column, Column]:
+    """(words, separators) of lower(text): its maximal runs of word characters, and the
+    len(words) + 1 runs between them (the first before the first word, the last after the last)."""
+    lowered = F.lower(text)
+    return F.regexp_extract_all(lowered, F.lit(_WORD_RUN), 0), F.split(lowered, _WORD_RUN, -1)
+
+
+def word_grams(words: Column, seps: Column, max_words: int) -> Column:
+    """array<struct<gram, before, after, at_start, at_end>>: every run of 1..max_words consecutive
+    words with its inner separators, and the separator runs around it.
+
+    ``words`` and ``seps`` come from ``word_runs``; pass them as columns of an earlier projection
+    so the lambda indexes arrays instead of re-reading the text.
+    """
+    n = F.size(words)
+
+    def grams_of_width(m: int):
+        def gram_at(k: Column) -> Column:
+            parts = [F.get(words, k)]
+            for j in range(1, m):
+                parts += [F.get(seps, k + j), F.get(words, k + j)]
+            return F.struct(F.concat(*parts).alias("gram"), F.get(seps, k).alias("before"),
+                            F.get(seps, k + m).alias("after"), (k == 0).alias("at_start"),
+                            (k + m == n).alias("at_end"))
+        return gram_at
+
+    per_width = [F.when(n >= m, F.transform(F.sequence(F.lit(0), n - m), grams_of_width(m)))
+                 for m in range(1, max_words + 1)]
+    return F.flatten(F.array(*[F.coalesce(g, F.array().cast(
+        "array<struct<gram:string,before:string,after:string,at_start:boolean,at_end:boolean>>"))
+        for g in per_width]))
+
+
+def symbols_fit(prefix: Column, suffix: Column, before: Column, after: Column, at_start: Column,
+                at_end: Column) -> Column:
+    """The prefix ends the separator before the gram and the suffix starts the one after it,
+    each leaving a non-word character (or the text's edge) beyond it."""
+    head = (prefix == "") | (before.endswith(prefix) & ((F.length(before) > F.length(prefix)) | at_start))
+    tail = (suffix == "") | (after.startswith(suffix) & ((F.length(after) > F.length(suffix)) | at_end))
+    return head & tail

@@ -5,19 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import load_dictionary, named_skills
+from hirescope.functions.skills import (MAX_COMPILED_TERMS, compile_terms, dictionary_terms, named_skills,
+                                        symbols_fit, term_shapes, word_grams, word_runs)
 
 
-def tag_skills(jobs: DataFrame, skill_terms: DataFrame, dictionary: str = "default") -> DataFrame:
+def tag_skills(jobs: DataFrame, skill_terms: DataFrame, dictionary: str = "default",
+               method: str = "auto") -> DataFrame:
     """(job_id, skill) for every skill of the dictionary the job's description names as a whole word.
 
     Matching runs on the raw description (HTML is not removed), lower-cased; one row per pair.
+    ``method`` is ``compiled`` (regex in the plan, small dictionaries), ``join`` (word grams joined
+    with the terms, any size) or ``auto`` (compiled up to the compile limit, else join).
     """
-    terms = load_dictionary(skill_terms, dictionary)
-    tagged = jobs.select(F.col("id").alias("job_id"), F.explode(named_skills(F.col("description"), terms)).alias("skill"))
+    if method not in ("auto", "compiled", "join"):
+        raise ValueError(f"unknown tagging method {method!r}")
+    terms = dictionary_terms(skill_terms, dictionary)
+    compiled = None if method == "join" else compile_terms(terms)
+    if compiled is not None:
+        tagged = jobs.select(F.col("id").alias("job_id"),
+                             F.explode(named_skills(F.col("description"), compiled)).alias("skill"))
+    elif method == "compiled":
+        raise ValueError(f"dictionary {dictionary!r} has more than {MAX_COMPILED_TERMS} terms; use method='join'")
+    else:
+        tagged = _tag_by_join(jobs, terms)
     return tagged.filter(F.col("job_id").isNotNull()).dropDuplicates(["job_id", "skill"])
 
 
+def _tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
+    shapes = term_shapes(terms)
+    worded = shapes.filter(F.col("core") != "")
+    # Terms of symbols only have no word to join on; they are matched by the compiled regex.
+    symbolic = compile_terms(shapes.filter(F.col("core") == "").select("skill", "term"))
+    if symbolic is None:
+        raise ValueError(f"more than {MAX_COMPILED_TERMS} dictionary terms hold no letter or digit")
+    max_words = worded.agg(F.max("words")).first()[0] or 0
+    parts = []
+    if max_words:
+        words, seps = word_runs(F.col("description"))
+        runs = jobs.select(F.col("id").alias("job_id"), words.alias("words"), seps.alias("seps"))
+        grams = runs.select("job_id", F.explode(word_grams(F.col("words"), F.col("seps"), max_words)).alias("g")) \
+            .select("job_id", "g.*")
+        hits = grams.join(worded, grams["gram"] == worded["core"], "inner").filter(
+            symbols_fit(F.col("prefix"), F.col("suffix"), F.col("before"), F.col("after"), F.col("at_start"),
+                        F.col("at_end")))
+        parts.append(hits.select("job_id", "skill"))
+    if symbolic:
+        parts.append(jobs.select(F.col("id").alias("job_id"),
+                                 F.explode(named_skills(F.col("description"), symbolic)).alias("skill")))
+    if not parts:
+        return jobs.select(F.col("id").alias("job_id"), F.lit(None).cast("string").alias("skill")).limit(0)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def new_skill_pairs(jobs: DataFrame, skills: DataFrame, skill_terms: DataFrame, dictionary: str = "default") -> DataFrame:
     """Pairs the dictionary finds that are not stored yet; stored pairs are never removed."""
     return tag_skills(jobs, skill_terms, dictionary).join(skills.select("job_id", "skill"), ["job_id", "skill"],
