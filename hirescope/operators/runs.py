@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.dates import bucket
 from hirescope.sources.tables import unique_events, unique_versions
 
 RUN_COLUMNS = ("source", "search", "run_limit", "environment", "status", "started_at", "finished_at", "fetched",
@@ -88,6 +89,26 @@ def source_run_health(events: DataFrame) -> DataFrame:
              "inserted_jobs", "warnings", F.col("mean_duration_s").cast("double"))
 
 
+def run_throughput_trend(events: DataFrame, granularity: str = "day") -> DataFrame:
+    """Per board, environment and start-time bucket, what successful runs brought in: runs,
+    fetched, inserted raw versions, jobs and skill pairs, warnings, and the share of fetched
+    postings that became new jobs (null when nothing was fetched).  A drop in a board's
+    numbers from one bucket to the next flags a source regression."""
+    runs = current_run_status(events).filter(F.col("status") == "success")
+    runs = runs.withColumn("bucket", bucket(F.col("started_at"), granularity))
+
+    def total(name):
+        return F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+
+    out = runs.groupBy("source", "environment", "bucket").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"), total("fetched"), total("inserted_raw"), total("inserted_jobs"),
+        total("inserted_skills"),
+        F.coalesce(F.sum(F.size(F.coalesce("warnings", F.array().cast("array<string>")))), F.lit(0))
+        .cast("long").alias("warnings"))
+    return out.withColumn("job_yield", F.when(F.col("fetched") > 0,
+                                              F.col("inserted_jobs") / F.col("fetched")).cast("double"))
+
+
 def environment_audit(versions: DataFrame, events: DataFrame, current_environment: str = "production") -> DataFrame:
     """Rows per table and environment with one verdict: 'ok' when every raw version and run is
     production, else 'error' for a production store and 'warning' elsewhere."""

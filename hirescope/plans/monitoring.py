@@ -89,6 +89,24 @@ from runs group by source, environment
 """
 
 
+def run_throughput_trend_job(spark: SparkSession, tables_dir: str, granularity: str = "day") -> DataFrame:
+    """What successful runs brought in per board, environment and start day, for spotting
+    source regressions."""
+    return R.run_throughput_trend(read_table(spark, tables_dir, "run_events"), granularity)
+
+
+RUN_THROUGHPUT_TREND_SQL = "with" + _CURRENT_RUNS_CTE + """
+select source, environment, timezone('UTC', to_timestamp(floor(epoch(started_at) / 86400) * 86400)) as bucket,
+       count(*)::bigint as runs, coalesce(sum(fetched), 0)::bigint as fetched,
+       coalesce(sum(inserted_raw), 0)::bigint as inserted_raw, coalesce(sum(inserted_jobs), 0)::bigint as inserted_jobs,
+       coalesce(sum(inserted_skills), 0)::bigint as inserted_skills,
+       coalesce(sum(coalesce(len(warnings), 0)), 0)::bigint as warnings,
+       case when coalesce(sum(fetched), 0) > 0 then coalesce(sum(inserted_jobs), 0) / sum(fetched) end as job_yield
+from runs where status = 'success'
+group by all
+"""
+
+
 def environment_audit_job(spark: SparkSession, tables_dir: str, current_environment: str = "production") -> DataFrame:
     """Raw versions and runs per environment with an ok / warning / error verdict."""
     return R.environment_audit(read_table(spark, tables_dir, "posting_versions"),
@@ -150,6 +168,12 @@ from v group by source, environment
 """
 
 
+def board_cross_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of boards: versions one board lost as cross-posts of a job credited to the other."""
+    return V.board_cross_posts(read_table(spark, tables_dir, "posting_versions"),
+                               read_table(spark, tables_dir, "posting_jobs"))
+
+
 def approx_company_reach_job(spark: SparkSession, tables_dir: str, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct hiring companies per board and environment."""
     return V.approx_company_reach(read_table(spark, tables_dir, "posting_versions"), relative_sd)

@@ -53,18 +53,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def unique_versions(versions: DataFrame) -> DataFrame:
-    """Raw versions with repeated ids collapsed: rows equal in id are copies of one row."""
-    return versions.dropDuplicates(["id"])
+    """Raw versions with repeated ids collapsed.
+
+    Rows equal in id are whole copies, so the distinct rows of any projection holding ``id`` are
+    one per id.  ``distinct`` plans a hash aggregate (no sort, unlike first-value buffers) and
+    keeps every column a grouping key, so later filters still reach the scan.
+    """
+    return versions.distinct()
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """Run events delivered twice collapse to one (rows equal in run_id and state_seq are copies)."""
-    return events.dropDuplicates(["run_id", "state_seq"])
+    """Run events delivered twice collapse to one: rows equal in run_id and state_seq are whole
+    copies (see ``unique_versions``)."""
+    return events.distinct()
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages landed twice collapse to one (rows equal in batch_id and page are copies)."""
-    return pages.dropDuplicates(["batch_id", "page"])
+    """Landed pages landed twice collapse to one: rows equal in batch_id and page are whole copies
+    (see ``unique_versions``)."""
+    return pages.distinct()
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     (monitoring.run_issues_job, monitoring.RUN_ISSUES_SQL),
     (monitoring.environment_audit_job, monitoring.ENVIRONMENT_AUDIT_SQL),
     (monitoring.source_run_health_job, monitoring.SOURCE_RUN_HEALTH_SQL),
+    (monitoring.run_throughput_trend_job, monitoring.RUN_THROUGHPUT_TREND_SQL),
     (monitoring.ingest_volume_trend_job, monitoring.INGEST_VOLUME_TREND_SQL),
     (monitoring.version_history_job, monitoring.VERSION_HISTORY_SQL),
     (monitoring.uncredited_versions_job, monitoring.UNCREDITED_VERSIONS_SQL),

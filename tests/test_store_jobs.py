@@ -105,8 +105,7 @@ def test_failed_ingest_records_failed_runs(spark, scratch):
     tables = data_dir("sf0.001")
     store = Store.open(spark, f"{scratch}/failing", base_dir=tables)
     pages = read_table(spark, tables, "landed_pages")
-    bad_terms = spark.createDataFrame([("default", "x", "(")], "dictionary string, skill string, term string") \
-        .withColumn("term", F.lit(None).cast("string"))
+    bad_terms = spark.createDataFrame([("default", "x", "(")], "dictionary string, skill string, term string")
     broken = bad_terms.select(F.raise_error(F.lit("dictionary unavailable")).cast("string").alias("dictionary"),
                               "skill", "term")
     with pytest.raises(Exception):
