@@ -142,12 +142,14 @@ def arbeitnow_page_chain(pages: DataFrame) -> DataFrame:
     (``included``), whether it would ask for the next page (``goes_on``) and its ``data`` items.
 
     A page is read when every earlier page 1..p-1 is present, a JSON object with a non-empty
-    ``data`` array and a non-blank ``links.next``, and p is at most the page limit.
+    ``data`` array and a non-blank ``links.next``, and p is at most the page limit.  Pages
+    outside 1..limit are never read and have no row.
     """
     body = F.col("body")
     parsed = F.when(_starts_with(body, "{"),
                     F.from_json(body, f"struct<data: {STRING_ARRAY}, links: {ITEM}>"))
-    p = pages.select("batch_id", "page", parsed.alias("doc"))
+    # Only pages 1..limit can be read, so each batch's window holds at most the page limit.
+    p = pages.filter(F.col("page").between(1, ARBEITNOW_MAX_PAGES)).select("batch_id", "page", parsed.alias("doc"))
     valid = F.col("doc").isNotNull() & F.coalesce(F.size(F.col("doc.data")) > 0, F.lit(False))
     goes_on = valid & non_blank(F.col("doc.links").getItem("next")) & (F.col("page") < ARBEITNOW_MAX_PAGES)
     w = Window.partitionBy("batch_id").orderBy("page")
