@@ -22,8 +22,6 @@ from hirescope.sources.landed import NORMALIZERS, canonical, missing_keys
 from hirescope.sources.store import Store
 from hirescope.sources.tables import unique_pages
 
-# A run event keeps at most this many warning texts; the full list is the rejects table.
-MAX_RUN_WARNINGS = 1000
 
 
 class IngestInterrupted(RuntimeError):
@@ -124,9 +122,10 @@ def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, enviro
             F.col("id").alias("job_id"), F.coalesce("raw_batch", first_batch).alias("batch_id"))
         pair_batch = new_pairs.select("job_id").join(job_batch, "job_id", "left").select(
             F.coalesce(F.col("batch_id"), first_batch).alias("batch_id"))
+        # A batch's warnings are bounded by its own payloads (one response, or the page limit).
         warn_lists = warnings.groupBy("batch_id").agg(
-            F.slice(F.transform(F.array_sort(F.collect_list(F.struct("pos", "warning"))), lambda s: s["warning"]),
-                    1, MAX_RUN_WARNINGS).alias("warnings"),
+            F.transform(F.array_sort(F.collect_list(F.struct("pos", "warning"))), lambda s: s["warning"])
+            .alias("warnings"),
             F.count(F.lit(1)).alias("warning_count"))
         counts = (batches.select("batch_id")
                   .join(valid.groupBy("batch_id").agg(F.count(F.lit(1)).alias("fetched")), "batch_id", "left")

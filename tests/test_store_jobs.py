@@ -124,3 +124,23 @@ def test_raw_only_load_then_reprocess(spark, scratch):
     assert load_landed_raw_only(store, pages, "production", WHEN).count() == 0
     counts = etl.reprocess(store, read_table(spark, tables, "skill_terms")).first()
     assert counts.inserted_jobs > 0
+
+
+def test_run_keeps_every_warning(spark, scratch):
+    """A made-up remotive response with 1,200 untitled items and one good item: the run records
+    all 1,200 warnings in item order, and one fetched posting."""
+    import json
+
+    from hirescope.sources.tables import LANDED_PAGES
+    items = [{"id": i, "url": f"https://example.test/jobs/{i}", "title": ""} for i in range(1200)]
+    items.append({"id": 1200, "url": "https://example.test/jobs/ok", "title": "Data engineer"})
+    body = json.dumps({"jobs": items})
+    pages = spark.createDataFrame([(990001, "remotive", 1, WHEN.replace(tzinfo=None), body)], LANDED_PAGES)
+    store = _store(spark, scratch, "many-warnings", "sf0.001")
+    out = ingest_landed(store, pages, read_table(spark, data_dir("sf0.001"), "skill_terms"), limit=None,
+                        ingested_at=WHEN).collect()
+    assert [(r.fetched, r.warning_count) for r in out] == [(1, 1200)]
+    final = store.read_appended("run_events").filter(F.col("state_seq") == 2).collect()
+    assert len(final) == 1 and len(final[0].warnings) == 1200
+    assert final[0].warnings[0] == "[remotive] Payload 0: Missing required keys: title"
+    assert final[0].warnings[-1] == "[remotive] Payload 1199: Missing required keys: title"
