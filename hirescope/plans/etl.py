@@ -19,7 +19,7 @@ from hirescope.functions.ordering import ordered_ids
 from hirescope.functions.text import non_blank
 from hirescope.operators.dedup import accept_in_order, first_versions
 from hirescope.operators.tagging import new_skill_pairs
-from hirescope.sources.feed import feed_quarantine, feed_payloads
+from hirescope.sources.feed import feed_quarantine, feed_payloads, require_loadable
 from hirescope.sources.store import Store
 from hirescope.sources.tables import POSTING_VERSIONS, unique_versions
 from hirescope.session import checkpoint_root
@@ -156,13 +156,17 @@ def feed_payload_rows(lines: DataFrame) -> DataFrame:
     return payloads.withColumnRenamed("line", "payload_json").withColumnRenamed("content_hash", "hash")
 
 
-def feed_load_raw(store: Store, lines: DataFrame, environment: str = "production", ingested_at=None) -> DataFrame:
+def feed_load_raw(store: Store, lines: DataFrame, environment: str = "production", ingested_at=None,
+                  strict: bool = False) -> DataFrame:
     """Load JSONL feed lines into the raw store, quarantining unreadable lines.
 
     Returns one row per inserted line: file_name, line_no, source, url, title, content_hash,
-    environment, ingested_at.  The quarantine is written beside the store tables.
+    environment, ingested_at.  The quarantine is written beside the store tables.  With
+    ``strict`` an unreadable line fails the load before anything is written.
     """
     checkpoint_root(store.spark)
+    if strict:
+        lines = require_loadable(lines).checkpoint()
     feed_quarantine(lines).write.mode("append").parquet(f"{store.root}/feed_quarantine")
     inserted = load_new_versions(store, feed_payload_rows(lines), ["file_name", "line_no"], environment, ingested_at)
     return inserted.select("file_name", "line_no", "source", "url", "title", F.col("hash").alias("content_hash"),

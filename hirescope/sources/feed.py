@@ -7,7 +7,9 @@ reason; the rest are payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import is_blank, strip_ws
@@ -17,6 +19,32 @@ PAYLOAD_FIELDS = ("source", "external_id", "url", "title", "company", "location"
                   "job_type", "category", "content_hash")
 
 
+# Scheme and authority of a URI ("file:", "hdfs://namenode", "s3a://bucket"), removed to compare paths.
+_URI_HEAD = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def read_feed_files(spark: SparkSession, folder: str, name_glob: str = "*.jsonl") -> DataFrame:
+    """(file_name, line_no, line) for every line of the files under ``folder`` (any depth) whose
+    name matches ``name_glob``; ``file_name`` is the path below ``folder``, ``line_no`` counts from 1.
+
+    Files are read in parallel splits.  A line belongs to the split it starts in and the lines of
+    a split are numbered in order by the scan, so a line's number is the count of lines in the
+    file's earlier splits (one small row per split) plus its place in its own split: no sort or
+    shuffle of the lines, and a large file never sits in one task.  A missing folder raises.
+    """
+    root = re.sub(_URI_HEAD, "", folder).rstrip("/") + "/"
+    scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob).text(folder)
+            .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    splits = scan.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    path = F.regexp_replace(F.col("_path"), _URI_HEAD, "")
+    below = F.when(path.startswith(root), F.substring(path, F.lit(len(root) + 1), F.length(path))).otherwise(path)
+    return scan.join(splits, ["_path", "_block"], "inner").select(
+        below.alias("file_name"), (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their parsed object ``m`` (null when the line is not one JSON object)."""
     text = F.col("line")
@@ -49,6 +77,18 @@ def feed_quarantine(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_no", reason.alias("reason"), "line").filter(F.col("reason").isNotNull())
 
 
+def require_loadable(lines: DataFrame) -> DataFrame:
+    """The non-blank lines, failing the job at the first line that ``feed_quarantine`` would set
+    aside (strict loading); the check runs inside the scan, with no separate pass."""
+    rows = parsed_lines(lines)
+    reason = (F.when(F.col("m").isNull(), F.lit("bad_json"))
+              .when(is_blank(F.col("m").getItem("source")), F.lit("missing_source")))
+    message = F.concat(F.lit("cannot load feed line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
+                       F.lit(" ("), reason, F.lit(")"))
+    check = F.when(reason.isNotNull(), F.raise_error(message)).cast("boolean")
+    return rows.filter(F.coalesce(check, F.lit(True))).select("file_name", "line_no", "line")
+
+
 def validate_feed_payloads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the feed's payloads into (valid, warnings).
 
