@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.dates import bucket_6h, iso_date, utc_date
+from hirescope.functions.dates import bucket_6h, posted_date, utc_date
 from hirescope.functions.hashing import fingerprint, version_hash_of
 from hirescope.functions.ordering import ordered_ids
 from hirescope.functions.text import non_blank
@@ -63,16 +63,18 @@ class JobBuild:
     null_titles: DataFrame
 
 
-def raw_to_jobs(versions: DataFrame, jobs: DataFrame) -> JobBuild:
+def raw_to_jobs(versions: DataFrame, jobs: DataFrame, lenient_dates: bool = False) -> JobBuild:
     """New jobs from raw versions: in raw-id order, a version becomes a job unless its URL or its
     cross-board fingerprint already belongs to a job or to an earlier accepted version.
 
     Versions without a URL (null or '') are skipped; versions without a title are set aside.
+    ``lenient_dates`` also reads datetimes and epochs as posting dates (see ``posted_date``).
     """
     rows = unique_versions(versions.select("id", "title", "company", "location", "url", "description", "posted_at"))
     rows = rows.filter(non_blank(F.col("url")))
     null_titles = rows.filter(F.col("title").isNull()).select("id", "url")
-    rows = rows.filter(F.col("title").isNotNull()).withColumn("posted_date", iso_date(F.col("posted_at")))
+    rows = rows.filter(F.col("title").isNotNull()).withColumn("posted_date",
+                                                             posted_date(F.col("posted_at"), lenient_dates))
     rows = rows.withColumn("fp", fingerprint(F.col("title"), F.col("company"), F.col("location"), F.col("posted_date")))
     accepted = accept_in_order(rows.select("id", "url", "fp"), claimed_urls=jobs.select("url"),
                                claimed_keys=jobs.select(F.col("hash").alias("fp")))

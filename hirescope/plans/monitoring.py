@@ -220,9 +220,10 @@ where contains(lower(concat_ws(' ', coalesce(title, ''), coalesce(company, ''),
 """
 
 
-def parse_posted_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posting date of every stored version, read strictly as an ISO date."""
-    return V.parse_posted_dates(read_table(spark, tables_dir, "posting_versions"))
+def parse_posted_dates_job(spark: SparkSession, tables_dir: str, lenient: bool = False) -> DataFrame:
+    """Posting date of every stored version, read strictly as an ISO date (``lenient`` also
+    reads datetimes and epoch seconds)."""
+    return V.parse_posted_dates(read_table(spark, tables_dir, "posting_versions"), lenient)
 
 
 def content_hash_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from hirescope.functions.dates import bucket_6h, bucket_day, bucket_week, iso_date, resolve_grain
+from hirescope.functions.dates import bucket_6h, bucket_day, bucket_week, iso_date, posted_date, resolve_grain
 from hirescope.functions.hashing import fingerprint, url_key16, version_hash
 from hirescope.functions.skills import named_skills
 from hirescope.functions.text import clean_board_description, display_text, ilike_contains, preview
@@ -26,6 +26,22 @@ def test_iso_date_matches_model(spark):
     assert got["2026-W02-6"] == dt.date(2026, 1, 10)
 
 
+LENIENT_DATES = DATES + ["2026-01-10T23:30:00-02:00", "2026-01-10T00:30:00+01:00", "2026-01-10 08:00",
+                         "2026-01-10T08:00:00.123456789Z", "2026-02-30T08:00:00", "1701011200", "1701011200.75",
+                         "170101120", "99999999999999", "2026-01-10T25:00:00", "2026-01-10T08:00:00+0100", "12345"]
+
+
+def test_lenient_posted_dates_match_model(spark):
+    df = spark.createDataFrame([(s,) for s in LENIENT_DATES], "s string")
+    got = {r.s: r.d for r in df.select("s", posted_date(F.col("s"), lenient=True).alias("d")).collect()}
+    for s in LENIENT_DATES:
+        assert got[s] == models.lenient_date(s), s
+    assert got["2026-01-10T23:30:00-02:00"] == dt.date(2026, 1, 11)
+    assert got["1701011200"] == dt.date(2023, 11, 26)
+    strict = {r.s: r.d for r in df.select("s", posted_date(F.col("s")).alias("d")).collect()}
+    assert all(strict[s] == models.iso_date(s) for s in LENIENT_DATES)
+
+
 # Made-up texts with quotes, backslashes, control characters, accents, emoji and HTML.
 TEXTS = ["plain", 'He said "hi" \\ there', "tab\there\nnew", "ctrl\x01\x1f\x0b end", "Zürich – café ☕ 😀",
          "<p>a<b>c</b> &amp;lt; &nbsp;x&copy</p>", "  padded ", None, "", " nbsp ",

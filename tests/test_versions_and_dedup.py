@@ -70,6 +70,19 @@ def test_raw_to_jobs_equals_sequential_rule(spark, scale):
         .select("id").distinct().count()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lenient_job_build_equals_sequential_rule(spark, scale):
+    """With lenient dates, datetime and epoch postings get dates and fingerprints of their own."""
+    versions = read_table(spark, data_dir(scale), "posting_versions")
+    jobs = read_table(spark, data_dir(scale), "posting_jobs")
+    got = sorted(tuple(r) for r in raw_to_jobs(versions, jobs, lenient_dates=True).new_jobs.select(
+        "id", "title", "company", "location", "url", "posted_at", "description", "hash").collect())
+    want = sorted(models.raw_to_jobs(_rows(versions), _rows(jobs), lenient=True))
+    assert got == want
+    assert sum(1 for r in want if r[5] is not None) > sum(1 for r in models.raw_to_jobs(_rows(versions), _rows(jobs))
+                                                         if r[5] is not None)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_rebuild_raw_store_equals_sequential_load(spark, scale):
     versions = read_table(spark, data_dir(scale), "posting_versions")
