@@ -131,22 +131,32 @@ def filter_recent(df: DataFrame, days: int | None, as_of) -> DataFrame:
     return df if pred is None else df.filter(pred)
 
 
-def location_predicate(text: str | None, col: str = "location") -> Column | None:
-    """Wide United States match for 'us', 'usa' or 'united states'; otherwise ILIKE '%text%'."""
+def location_predicate(text: str | None, col: str = "location",
+                       aliases: dict[str, list[str]] | None = None) -> Column | None:
+    """Rows whose location matches ``text``.
+
+    ``aliases`` maps a trimmed, lower-cased search text to the ILIKE patterns it stands for; by
+    default 'us', 'usa' and 'united states' expand to the wide United States patterns.  Any other
+    text is a case-insensitive substring (ILIKE '%text%').
+    """
     if text is None or text == "":
         return None
+    if aliases is None:
+        aliases = {alias: list(US_LOCATION_PATTERNS) for alias in US_ALIASES}
     loc = F.col(col)
-    if text.strip().lower() in US_ALIASES:
+    patterns = aliases.get(text.strip().lower())
+    if patterns:
         pred = None
-        for pattern in US_LOCATION_PATTERNS:
+        for pattern in patterns:
             hit = loc.ilike(pattern)
             pred = hit if pred is None else pred | hit
         return F.coalesce(pred, F.lit(False))
     return F.coalesce(ilike_contains(loc, text), F.lit(False))
 
 
-def filter_location(df: DataFrame, text: str | None, col: str = "location") -> DataFrame:
-    pred = location_predicate(text, col)
+def filter_location(df: DataFrame, text: str | None, col: str = "location",
+                    aliases: dict[str, list[str]] | None = None) -> DataFrame:
+    pred = location_predicate(text, col, aliases)
     return df if pred is None else df.filter(pred)
 
 

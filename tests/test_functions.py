@@ -126,3 +126,9 @@ def test_ilike_and_us_location(spark):
     assert [r.location for r in df.filter(ilike_contains(F.col("location"), "0%_o")).collect()] == ["50%_off"]
     assert {r.location for r in df.filter(ilike_contains(F.col("location"), "BERLIN")).collect()} == \
         {"Berlin, DE", "Berlin, Germany"}
+    own = {"dach": ["%germany%", "%, de"]}
+    assert {r.location for r in df.filter(location_predicate(" DACH ", aliases=own)).collect()} == \
+        {"Berlin, DE", "Berlin, Germany"}
+    # Without its alias "us" is a plain substring.
+    assert {r.location for r in df.filter(location_predicate("us", aliases=own)).collect()} == \
+        {"Australia", "Austin, TX", "REMOTE - usa"}
