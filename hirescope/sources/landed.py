@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.hashing import url_key16
@@ -28,6 +28,31 @@ CANONICAL_COLUMNS = ("batch_id", "page", "item_pos", "source", "external_id", "u
                      "posted_at", "description", "tags", "job_type", "category", "remote", "content_hash")
 
 
+# A landed response file: <board>/<batch_id>/<page>.json below the landing folder.
+LANDED_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)\.json$"
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed pages ``(batch_id, source, page, landed_at, body)`` from response files laid out as
+    ``<folder>/<board>/<batch_id>/<page>.json``; ``landed_at`` is the file's modification time.
+
+    Each file is one fetched page and is read whole (a page is one API response, so a row is
+    bounded by the response size); files are spread over tasks like any file scan.  Files that
+    do not follow the layout are skipped.  A missing folder raises.
+    """
+    path = F.col("_metadata.file_path")
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+             .option("wholetext", "true").text(folder)
+             .select(path.alias("_path"), F.col("_metadata.file_modification_time").alias("landed_at"),
+                     F.col("value").alias("body")))
+    files = files.filter(F.col("_path").rlike(LANDED_FILE))
+    return files.select(
+        F.regexp_extract("_path", LANDED_FILE, 2).cast("long").alias("batch_id"),
+        F.regexp_extract("_path", LANDED_FILE, 1).alias("source"),
+        F.regexp_extract("_path", LANDED_FILE, 3).cast("int").alias("page"),
+        "landed_at", "body")
+
+
 def _board_pages(pages: DataFrame, board: str) -> DataFrame:
     return unique_pages(pages.filter(F.col("source") == board).select("batch_id", "page", "body"))
 
