@@ -67,18 +67,27 @@ def accept_in_order(candidates: DataFrame, claimed_urls: DataFrame | None = None
     if claimed_keys is not None:
         remaining = remaining.join(claimed_keys.select(F.col(key_col)).filter(F.col(key_col).isNotNull()),
                                    key_col, "left_anti")
+
+    def flag_winners(rows: DataFrame) -> DataFrame:
+        # A row wins when it holds the lowest id of both its URL group and its key group.
+        low_url = rows.groupBy(url_col).agg(F.min(order).alias(order)).withColumn("_low_url", F.lit(True))
+        low_key = rows.groupBy(key_col).agg(F.min(order).alias(order)).withColumn("_low_key", F.lit(True))
+        flagged = rows.join(low_url, [url_col, order], "left").join(low_key, [key_col, order], "left")
+        return flagged.select(order, url_col, key_col,
+                              (F.col("_low_url").isNotNull() & F.col("_low_key").isNotNull()).alias("_win"))
+
     accepted: list[DataFrame] = []
-    remaining = remaining.checkpoint()
+    # One reliable checkpoint per round; the next round reads only the previous checkpoint.
+    flagged = flag_winners(remaining).checkpoint()
     rounds = 0
-    while not remaining.isEmpty():
+    while not flagged.isEmpty():
         rounds += 1
-        low_url = remaining.groupBy(url_col).agg(F.min(order).alias(order))
-        low_key = remaining.groupBy(key_col).agg(F.min(order).alias(order))
-        winners = (remaining.join(low_url, [url_col, order], "left_semi")
-                   .join(low_key, [key_col, order], "left_semi")).checkpoint()
+        winners = flagged.filter(F.col("_win")).drop("_win")
         accepted.append(winners)
-        remaining = (remaining.join(winners.select(url_col), url_col, "left_anti")
-                     .join(winners.select(key_col), key_col, "left_anti")).checkpoint()
+        remaining = (flagged.filter(~F.col("_win")).drop("_win")
+                     .join(winners.select(url_col), url_col, "left_anti")
+                     .join(winners.select(key_col), key_col, "left_anti"))
+        flagged = flag_winners(remaining).checkpoint()
     log.info("two-key dedup finished after %d rounds", rounds)
     if not accepted:
         return candidates.select(order, url_col, key_col).limit(0)
