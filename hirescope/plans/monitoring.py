@@ -246,10 +246,12 @@ def listing_display_text_job(spark: SparkSession, tables_dir: str, width: int =
     return V.listing_display_text(read_table(spark, tables_dir, "posting_jobs"), width)
 
 
-def tag_skills_full_job(spark: SparkSession, tables_dir: str, dictionary: str = "default") -> DataFrame:
-    """Every (job, skill) the chosen dictionary finds in the job descriptions."""
+def tag_skills_full_job(spark: SparkSession, tables_dir: str, dictionary: str = "default",
+                        method: str = "auto") -> DataFrame:
+    """Every (job, skill) the chosen dictionary finds in the job descriptions (``method``: compiled
+    regexes, a word-gram join, or ``auto`` by dictionary size)."""
     return tag_skills(read_table(spark, tables_dir, "posting_jobs"), read_table(spark, tables_dir, "skill_terms"),
-                      dictionary)
+                      dictionary, method)
 
 
 def stale_skill_pairs_job(spark: SparkSession, tables_dir: str, dictionary: str = "default") -> DataFrame:
