@@ -32,6 +32,22 @@ CANONICAL_COLUMNS = ("batch_id", "page", "item_pos", "source", "external_id", "u
 LANDED_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)\.json$"
 
 
+def landed_pages_of_files(files: DataFrame) -> DataFrame:
+    """Landed pages from whole response files read with their ``_metadata`` (``_path``,
+    ``landed_at`` = modification time, ``body``); files outside the layout are skipped."""
+    files = files.filter(F.col("_path").rlike(LANDED_FILE))
+    return files.select(
+        F.regexp_extract("_path", LANDED_FILE, 2).cast("long").alias("batch_id"),
+        F.regexp_extract("_path", LANDED_FILE, 1).alias("source"),
+        F.regexp_extract("_path", LANDED_FILE, 3).cast("int").alias("page"),
+        "landed_at", "body")
+
+
+def response_file_columns() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body")]
+
+
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages ``(batch_id, source, page, landed_at, body)`` from response files laid out as
     ``<folder>/<board>/<batch_id>/<page>.json``; ``landed_at`` is the file's modification time.
@@ -40,17 +56,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     bounded by the response size); files are spread over tasks like any file scan.  Files that
     do not follow the layout are skipped.  A missing folder raises.
     """
-    path = F.col("_metadata.file_path")
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-             .option("wholetext", "true").text(folder)
-             .select(path.alias("_path"), F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.col("value").alias("body")))
-    files = files.filter(F.col("_path").rlike(LANDED_FILE))
-    return files.select(
-        F.regexp_extract("_path", LANDED_FILE, 2).cast("long").alias("batch_id"),
-        F.regexp_extract("_path", LANDED_FILE, 1).alias("source"),
-        F.regexp_extract("_path", LANDED_FILE, 3).cast("int").alias("page"),
-        "landed_at", "body")
+             .option("wholetext", "true").text(folder).select(*response_file_columns()))
+    return landed_pages_of_files(files)
 
 
 def _board_pages(pages: DataFrame, board: str) -> DataFrame:

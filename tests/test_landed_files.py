@@ -41,3 +41,19 @@ def test_landed_table_round_trip(spark, scale):
     for board, normalize in NORMALIZERS.items():
         a, b = normalize(got, None, 100), normalize(table, None, 100)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), board
+
+
+def test_stream_of_response_files_equals_batch_feed(spark, scratch):
+    """Response files streamed a few per micro-batch normalize to the same feed as the table."""
+    from hirescope.sources.landed import union_board_feeds
+    from hirescope.streaming import jobs as S
+
+    rows = pq.read_table(f"{data_dir('sf0.01')}/landed_pages.parquet").to_pylist()
+    folder = _land(list({(r["batch_id"], r["page"]): r for r in rows}.values()))
+    out = S.stream_landed_normalize(spark, folder, "*.json", f"{scratch}/job", max_files_per_trigger=3,
+                                    layout="files")
+    want = union_board_feeds(read_table(spark, data_dir("sf0.01"), "landed_pages")).drop("feed_rank")
+    assert out.exceptAll(want).isEmpty() and want.exceptAll(out).isEmpty()
+    assert out.count() > 0
+    with pytest.raises(ValueError):
+        S.landed_stream(spark, folder, "*.json", layout="csv")
