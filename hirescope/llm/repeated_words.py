@@ -52,7 +52,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         at = np.arange(len(sums) - short)
         at = at[np.isin(at % modulus, COVERS[modulus])]
         starts = np.maximum(at - modulus + 1, 0)
-        return range_hashes(sums, at, at + short), starts, np.minimum(at, last) - starts + 1
+        # Anchors only propose places, so 48 bits do: rare false ones are found out, and rows get smaller.
+        return range_hashes(sums, at, at + short) >> np.uint64(16), starts, np.minimum(at, last) - starts + 1
 
     def windows(data: bytes, spans: list | None):
         if not spans:

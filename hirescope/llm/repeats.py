@@ -8,15 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hirescope.llm.rolling import merged
 
 #: Slots of the filter that keeps unaffected texts out of a join: its size never depends on the data.
 SLOTS = 1 << 20
 
-PLACES = [StructField("key", LongType()), StructField("doc_id", LongType()), StructField("start", IntegerType()),
-          StructField("size", IntegerType()), StructField("twice", BooleanType())]
+#: A place is packed into one number: its start, its size, and in the last bit whether its key occurs again.
+PLACES = [StructField("key", LongType()), StructField("doc_id", LongType()), StructField("place", LongType())]
 NO_PLACES = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
@@ -36,14 +36,12 @@ def _settle(doc_ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, starts: np
     own_keys = (doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (start.astype(np.uint64) << np.uint64(7))
     return {"key": np.concatenate([keys[first], own_keys]).view(np.int64),
             "doc_id": np.concatenate([doc_ids[owner[first]], doc]),
-            "start": np.concatenate([starts[first], start]).astype(np.int32),
-            "size": np.concatenate([sizes[first], size]).astype(np.int32),
-            "twice": np.concatenate([counts > 1, np.ones(len(doc), bool)]),
+            "place": np.concatenate([starts[first] << 32 | sizes[first] << 1 | (counts > 1), start << 32 | size << 1 | 1]),
             "group": np.concatenate([groups[first], own_keys]).view(np.int64)}
 
 
 def repeated_places(texts: DataFrame, hashes: Callable[..., tuple[np.ndarray, ...]], grouped: bool = False) -> DataFrame:
-    """(doc_id, spans) with the places whose key occurs at another place too.
+    """(doc_id, spans) with the places, packed, whose key occurs at another place too.
 
     ``texts`` has the columns doc_id and text, and maybe spans.  ``hashes`` takes a text as bytes, and the
     spans, and returns the key, start and size of each place.  Places whose key repeats within a batch of
@@ -67,19 +65,19 @@ def repeated_places(texts: DataFrame, hashes: Callable[..., tuple[np.ndarray, ..
                 rows = _settle(doc_ids, owner, keys, starts, sizes, groups if grouped else keys)
                 yield from pa.table({name: rows[name] for name in schema.names}).to_batches(max_chunksize=100_000)
 
-    places, span = texts.mapInArrow(run, schema), F.struct("start", "size")
+    places, twice = texts.mapInArrow(run, schema), F.col("place").bitwiseAND(F.lit(1)) == 1
     if not grouped:
         counted = places.withColumn("n", F.count("*").over(Window.partitionBy("key")))
-        return counted.where("twice OR n > 1").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+        return counted.where(twice | (F.col("n") > 1)).groupBy("doc_id").agg(F.collect_list("place").alias("spans"))
     group = Window.partitionBy("group")
     follows = F.lag("key").over(group.orderBy("key")).eqNullSafe(F.col("key"))
     precedes = F.lead("key").over(group.orderBy("key")).eqNullSafe(F.col("key"))
     several = F.min("key").over(group) != F.max("key").over(group)
-    judged = places.select("doc_id", span.alias("span"), (F.col("twice") | follows | precedes).alias("settled"),
+    judged = places.select("doc_id", "place", (twice | follows | precedes).alias("settled"),
                            (several & ~follows).alias("open"))
     return judged.where("settled OR open").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("settled"), F.col("span"))).alias("spans"),
-        F.collect_list(F.when(F.col("open"), F.col("span"))).alias("open"))
+        F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("spans"),
+        F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open"))
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +95,7 @@ def with_spans(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]
     return near.join(found, "doc_id", "left"), marked.join(slots, "slot", "left_anti").drop("slot")
 
 
-def covered(spans: list | None, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and stops of what is covered by windows that start in the spans."""
-    starts, sizes = (np.array([s[key] for s in spans or ()], np.int64) for key in ("start", "size"))
-    return merged(starts, sizes + window - 1)
+def covered(spans: list[int] | None, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops of what is covered by windows that start in packed spans."""
+    packed = np.array(spans or (), np.int64)
+    return merged(packed >> 32, ((packed & 0xFFFFFFFF) >> 1) + window - 1)
