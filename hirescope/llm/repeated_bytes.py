@@ -20,39 +20,40 @@ from hirescope.llm.repeats import NO_PLACES, covered, repeated_places, with_span
 from hirescope.llm.rolling import BYTE_VALUES, positions, prefix_sums, range_hashes
 from hirescope.session import checkpoint_root
 
-#: A cut point is where the hash of this many bytes is a multiple of MEAN_BLOCK.
-CUT_BYTES, MEAN_BLOCK = 16, 48
+#: Cut points are chosen by the hashes of this many bytes.
+CUT_BYTES = 16
 
 
 def text_sums(data: bytes) -> np.ndarray:
     return prefix_sums(BYTE_VALUES[np.frombuffer(data, np.uint8)])
 
 
+def least_ahead(values: np.ndarray, reach: int) -> np.ndarray:
+    """The least of each value and those after it, ``reach`` in all, where there are so many."""
+    size = 1
+    while 2 * size <= reach:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[:len(values) - (reach - size)], values[reach - size:])
+
+
 def blocks(data: bytes, window: int) -> tuple[np.ndarray, ...]:
     """Key, start, size and group of blocks that together hold every start of a full window.
 
-    A block ends at a cut point and is at most four fifths of a window long, so each of its windows holds
-    the bytes right after the cut point: their hash is the group.  A start without a cut point so near is a
-    block of its own.  Both cases depend on bytes inside the window alone, so equal windows fall into equal
-    groups.
+    The cut point of a window is where the hash is least in its first quarter; starts with one cut point form
+    a block.  Each of these windows holds the bytes after the cut point up to three quarters of a window:
+    their hash is the group.  As cut points depend on bytes inside the window alone, equal windows have equal groups.
     """
-    last = len(data) - window
+    last, reach = len(data) - window, window // 4
     if last < 0:
         return *NO_PLACES, NO_PLACES[0]
-    longest = window * 4 // 5
-    sums, every = text_sums(data), np.arange(len(data) - CUT_BYTES + 1)
-    cuts = np.flatnonzero(range_hashes(sums, every, every + CUT_BYTES) % np.uint64(MEAN_BLOCK) == 0)
-    before = np.concatenate([[-1], cuts[:-1]]) if len(cuts) else cuts
-    starts, ends = np.maximum(before + 1, cuts - longest), np.minimum(cuts, last)
-    used = starts <= last
-    starts, ends, cuts, before = starts[used], ends[used], cuts[used], before[used]
-    keys = range_hashes(sums, starts, ends + window)
-    groups = range_hashes(sums, cuts, cuts + window - longest)
-    gaps = before + 1 < starts
-    alone = positions(np.append(before[gaps] + 1, ends[-1] + 1 if len(ends) else 0), np.append(starts[gaps], last + 1))
-    own = range_hashes(sums, alone, alone + window)
-    return (np.concatenate([keys, own]), np.concatenate([starts, alone]),
-            np.concatenate([ends - starts + 1, np.ones(len(alone), np.int64)]), np.concatenate([groups, own]))
+    sums, every = text_sums(data), np.arange(last + reach)
+    ranks = range_hashes(sums, every, every + CUT_BYTES) >> np.uint64(32) << np.uint64(32) | every.astype(np.uint64)
+    cuts = (least_ahead(ranks, reach) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], cuts[1:] != cuts[:-1]]))
+    ends = np.append(starts[1:], last + 1)
+    groups = range_hashes(sums, cuts[starts], cuts[starts] + window - reach)
+    return range_hashes(sums, starts, ends - 1 + window), starts, ends - starts, groups
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
