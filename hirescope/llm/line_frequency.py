@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hirescope.llm.carried import packed, unpacked
+from hirescope.llm.rolling import BYTE_VALUES, prefix_sums, range_hashes
 
 MIN_WORDS = 50
 #: Bytes of a text that identify it together with its near-copies; see ``text_identity``.
@@ -55,21 +56,10 @@ def shape(texts: pd.Series) -> pd.DataFrame:
 
 def text_identity(text: str | None) -> int:
     """A number that nearly all near-copies of a text share: the least hash of its 32-byte windows."""
-    data = (text or "").encode()
-    data = np.frombuffer(data.ljust(IDENTITY_BYTES), np.uint8)
-    size = len(data) - IDENTITY_BYTES + 1
-    least = np.uint64(0xFFFFFFFFFFFFFFFF)
-    for at in range(0, size, 1 << 20):
-        part = data[at:min(at + (1 << 20), size) + IDENTITY_BYTES - 1]
-        words = np.lib.stride_tricks.sliding_window_view(part, 8)
-        eights = np.ascontiguousarray(words).view("<u8").ravel()
-        n = len(part) - IDENTITY_BYTES + 1
-        mixed = np.zeros(n, np.uint64)
-        for step in range(0, IDENTITY_BYTES, 8):
-            mixed = (mixed ^ eights[step:step + n]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        least = min(least, mixed.min())
-    return int(np.uint64(least).astype(np.int64))
+    data = np.frombuffer((text or "").encode().ljust(IDENTITY_BYTES), np.uint8)
+    starts = np.arange(len(data) - IDENTITY_BYTES + 1)
+    hashes = range_hashes(prefix_sums(BYTE_VALUES[data]), starts, starts + IDENTITY_BYTES)
+    return int(hashes.min().astype(np.int64))
 
 
 @F.pandas_udf(LongType())
