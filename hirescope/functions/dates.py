@@ -21,9 +21,9 @@ def iso_date(col: Column) -> Column:
     epochs, surrounding white space and impossible dates give null.
     """
     year = F.substring(col, 1, 4).try_cast("int")
-    extended = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    basic = col.rlike(r"^[0-9]{8}$")
-    week = col.rlike(r"^[0-9]{4}-W[0-9]{2}-[1-7]$")
+    extended = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    basic = col.rlike(r"^[0-9]{8}\z")
+    week = col.rlike(r"^[0-9]{4}-W[0-9]{2}-[1-7]\z")
     week_no = F.when(week, F.substring(col, 7, 2).try_cast("int"))
     day_no = F.when(week, F.substring(col, 10, 1).try_cast("int"))
     week_year = F.when(week & (year >= 1), year)
@@ -35,7 +35,7 @@ def iso_date(col: Column) -> Column:
         F.when(year < 1, F.lit(None).cast("date"))
         .when(extended, F.try_to_date(col, "yyyy-MM-dd"))
         .when(basic, F.try_to_date(col, "yyyyMMdd"))
-        .when(week & (week_no >= 1) & (week_no <= weeks_in_year), week_date)
+        .when(week & (week_no >= 1) & (week_no <= weeks_in_year) & (F.year(week_date) <= 9999), week_date)
         .otherwise(F.lit(None).cast("date"))
     )
 
@@ -54,9 +54,9 @@ def posted_date(col: Column, lenient: bool = False) -> Column:
     strict = iso_date(col)
     if not lenient:
         return strict
-    datetime_text = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+    datetime_text = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
     stamp = F.when(datetime_text, F.try_to_timestamp(col))
-    epoch_text = col.rlike(r"^[0-9]{9,}(\.[0-9]+)?$")
+    epoch_text = col.rlike(r"^[0-9]{9,}(\.[0-9]+)?\z")
     seconds = F.when(epoch_text, col.try_cast("double"))
     epoch = F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), F.timestamp_seconds(seconds))
 

@@ -23,8 +23,6 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary up to this many terms is compiled into the query plan; larger ones are joined.
-MAX_COMPILED_TERMS = 5000
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 _WORD_RUN = r"[\p{L}\p{N}_]+"
 _NON_WORD = r"[^\p{L}\p{N}_]"
@@ -56,23 +54,17 @@ def dictionary_terms(skill_terms: DataFrame, dictionary: str) -> DataFrame:
             .distinct())
 
 
-def compile_terms(terms: DataFrame, limit: int = MAX_COMPILED_TERMS) -> dict[str, list[str]] | None:
-    """``terms`` (skill, term) as {skill: [terms]}, or None when it holds more than ``limit`` rows."""
-    rows = terms.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
+def compile_terms(terms: DataFrame) -> dict[str, list[str]]:
+    """``terms`` (skill, term) as {skill: [terms]}."""
     out: dict[str, list[str]] = defaultdict(list)
-    for row in rows:
+    for row in terms.collect():
         out[row.skill].append(row.term)
     return dict(out)
 
 
 def load_dictionary(skill_terms: DataFrame, dictionary: str) -> dict[str, list[str]]:
-    """Terms of one dictionary as {skill: [terms]}, for compiling; fails above the compile limit."""
-    compiled = compile_terms(dictionary_terms(skill_terms, dictionary))
-    if compiled is None:
-        raise ValueError(f"dictionary {dictionary!r} has more than {MAX_COMPILED_TERMS} terms; match it by join")
-    return compiled
+    """Terms of one dictionary as {skill: [terms]}, for compiling."""
+    return compile_terms(dictionary_terms(skill_terms, dictionary))
 
 
 def named_skills(text: Column, dictionary: dict[str, list[str]]) -> Column:

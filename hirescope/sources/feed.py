@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.functions.strict_json import one_json
 from hirescope.functions.text import is_blank, strip_ws
 from hirescope.sources.landed import ITEM, STRING_ARRAY, missing_keys
 
@@ -48,7 +49,7 @@ def read_feed_files(spark: SparkSession, folder: str, name_glob: str = "*.jsonl"
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their parsed object ``m`` (null when the line is not one JSON object)."""
     text = F.col("line")
-    body = F.when(text.rlike(r"^\s*\{"), F.from_json(text, ITEM))
+    body = one_json(text, "{", ITEM)
     return (lines.filter(strip_ws(text) != "")
             .select("file_name", "line_no", "line", body.alias("m")))
 

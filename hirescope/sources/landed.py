@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.hashing import url_key16
+from hirescope.functions.strict_json import one_json
 from hirescope.functions.text import clean_board_description, is_blank, literal_contains_ci, non_blank, python_str
 from hirescope.sources.tables import unique_pages
 
@@ -65,10 +66,6 @@ def _board_pages(pages: DataFrame, board: str) -> DataFrame:
     return unique_pages(pages.filter(F.col("source") == board).select("batch_id", "page", "body"))
 
 
-def _starts_with(body: Column, char: str) -> Column:
-    return body.rlike(r"^\s*" + "\\" + char)
-
-
 def _field(m: Column, key: str) -> Column:
     return m.getItem(key)
 
@@ -95,7 +92,7 @@ def normalize_remotive(pages: DataFrame, limit: int | None = 100) -> DataFrame:
     (tags to spaces, entities decoded once, no-break spaces to spaces, ends stripped).
     """
     body = F.col("body")
-    parsed = F.when(_starts_with(body, "{"), F.from_json(body, f"struct<jobs: {STRING_ARRAY}>").getField("jobs"))
+    parsed = one_json(body, "{", f"struct<jobs: {STRING_ARRAY}>").getField("jobs")
     items = (_board_pages(pages, "remotive")
              .select("batch_id", "page", F.posexplode(parsed).alias("item_pos", "item"))
              .withColumn("m", F.from_json("item", ITEM)).filter(F.col("m").isNotNull()))
@@ -125,7 +122,7 @@ def normalize_remoteok(pages: DataFrame, search: str | None = None, limit: int |
     epoch, tags [] when absent.
     """
     body = F.col("body")
-    arr = F.when(_starts_with(body, "["), F.from_json(body, STRING_ARRAY))
+    arr = one_json(body, "[", STRING_ARRAY)
     arr = F.when(F.size(arr) >= 2, arr)
     items = (_board_pages(pages, "remoteok")
              .select("batch_id", "page", F.posexplode(arr).alias("item_pos", "item"))
@@ -179,8 +176,7 @@ def arbeitnow_page_chain(pages: DataFrame) -> DataFrame:
     outside 1..limit are never read and have no row.
     """
     body = F.col("body")
-    parsed = F.when(_starts_with(body, "{"),
-                    F.from_json(body, f"struct<data: {STRING_ARRAY}, links: {ITEM}>"))
+    parsed = one_json(body, "{", f"struct<data: {STRING_ARRAY}, links: {ITEM}>")
     # Only pages 1..limit can be read, so each batch's window holds at most the page limit.
     p = pages.filter(F.col("page").between(1, ARBEITNOW_MAX_PAGES)).select("batch_id", "page", parsed.alias("doc"))
     valid = F.col("doc").isNotNull() & F.coalesce(F.size(F.col("doc.data")) > 0, F.lit(False))
@@ -230,7 +226,7 @@ def arbeitnow_items(pages: DataFrame, every_page: bool = False) -> DataFrame:
     board = _board_pages(pages, "arbeitnow")
     if every_page:
         body = F.col("body")
-        data = F.when(_starts_with(body, "{"), F.from_json(body, f"struct<data: {STRING_ARRAY}>").getField("data"))
+        data = one_json(body, "{", f"struct<data: {STRING_ARRAY}>").getField("data")
         read = board.select("batch_id", "page", data.alias("data"))
     else:
         read = _arbeitnow_included_pages(board)
