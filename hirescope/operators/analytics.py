@@ -21,9 +21,6 @@ from hirescope.operators.filters import (ViewFilter, date_value, ingested_predic
 from hirescope.operators.runs import current_run_status
 from hirescope.sources.tables import unique_versions
 
-# Boards and skills are dimensions; a comparison grid collects their names to the driver and
-# refuses to build a grid wider than this.
-MAX_GRID_VALUES = 10_000
 
 
 def latest_ingest_day(versions: DataFrame) -> Column:
@@ -116,11 +113,9 @@ def skill_facet(skills: DataFrame, jobs: DataFrame, versions: DataFrame, environ
     return out.limit(limit) if limit is not None else out
 
 
-def _collect_names(df: DataFrame, col: str) -> list[str]:
-    rows = df.select(col).distinct().limit(MAX_GRID_VALUES + 1).collect()
-    if len(rows) > MAX_GRID_VALUES:
-        raise ValueError(f"more than {MAX_GRID_VALUES} distinct {col} values for a comparison grid")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def _all_values(df: DataFrame, col: str, name: str) -> DataFrame:
+    """One row with the distinct values of a column in an array called ``name``."""
+    return df.agg(F.sort_array(F.collect_set(col)).alias(name))
 
 
 def skill_source_matrix(skills: DataFrame, jobs: DataFrame, versions: DataFrame,
@@ -128,9 +123,8 @@ def skill_source_matrix(skills: DataFrame, jobs: DataFrame, versions: DataFrame,
     """(skill, source, n): every skill of any board's top list against every board of the
     environment; 0 where the skill is outside that board's top list."""
     top = top_skills_by_source(skills, jobs, versions, view, limit).select("skill", "source", "n")
-    boards = _collect_names(source_facet(versions, view.environment), "source")
-    grid = top.select("skill").distinct().select(
-        "skill", F.explode(F.array(*[F.lit(b) for b in boards]).cast("array<string>")).alias("source"))
+    boards = _all_values(source_facet(versions, view.environment), "source", "boards")
+    grid = top.select("skill").distinct().crossJoin(F.broadcast(boards)).select("skill", F.explode("boards").alias("source"))
     return (grid.join(top, ["skill", "source"], "left")
             .select("skill", "source", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
@@ -177,15 +171,9 @@ def top_skill_trends(skills: DataFrame, jobs: DataFrame, versions: DataFrame, en
 
 def trend_matrix(trends: DataFrame, wanted: Iterable[str] | None = None) -> DataFrame:
     """Complete (bucket, skill) grid of observed buckets by observed skills, 0 in missing cells."""
-    buckets = trends.select("bucket").distinct()
-    if wanted is None:
-        names = _collect_names(trends, "skill")
-    else:
-        names = sorted({s for s in wanted if s is not None})
-    if not names:
-        return trends.select("bucket", "skill", "count").limit(0)
-    grid = buckets.select("bucket", F.explode(F.array(*[F.lit(s) for s in names])).alias("skill"))
-    grid = grid.join(trends.select("skill").distinct(), "skill", "left_semi")
+    seen = trends if wanted is None else trends.filter(F.col("skill").isin([s for s in wanted if s is not None]))
+    grid = trends.select("bucket").distinct().crossJoin(F.broadcast(_all_values(seen, "skill", "skills"))).select(
+        "bucket", F.explode("skills").alias("skill"))
     return (grid.join(trends, ["bucket", "skill"], "left")
             .select("bucket", "skill", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 

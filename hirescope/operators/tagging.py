@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import (MAX_COMPILED_TERMS, compile_terms, dictionary_terms, named_skills,
-                                        symbols_fit, term_shapes, word_grams, word_runs)
+from hirescope.functions.skills import (compile_terms, dictionary_terms, named_skills, symbols_fit, term_shapes,
+                                        word_grams, word_runs)
 
 
 def tag_skills(jobs: DataFrame, skill_terms: DataFrame, dictionary: str = "default",
-               method: str = "auto") -> DataFrame:
+               method: str = "join") -> DataFrame:
     """(job_id, skill) for every skill of the dictionary the job's description names as a whole word.
 
     Matching runs on the raw description (HTML is not removed), lower-cased; one row per pair.
-    ``method`` is ``compiled`` (regex in the plan, small dictionaries), ``join`` (word grams joined
-    with the terms, any size) or ``auto`` (compiled up to the compile limit, else join).
+    ``method`` is ``join`` (word grams joined with the terms, for dictionaries of any size) or, on request,
+    ``compiled`` (one regex per skill in the plan, which suits small dictionaries only).
     """
-    if method not in ("auto", "compiled", "join"):
+    if method not in ("compiled", "join"):
         raise ValueError(f"unknown tagging method {method!r}")
     terms = dictionary_terms(skill_terms, dictionary)
-    compiled = None if method == "join" else compile_terms(terms)
-    if compiled is not None:
+    if method == "compiled":
+        compiled = compile_terms(terms)
         tagged = jobs.select(F.col("id").alias("job_id"),
                              F.explode(named_skills(F.col("description"), compiled)).alias("skill"))
-    elif method == "compiled":
-        raise ValueError(f"dictionary {dictionary!r} has more than {MAX_COMPILED_TERMS} terms; use method='join'")
     else:
         tagged = _tag_by_join(jobs, terms)
     return tagged.filter(F.col("job_id").isNotNull()).dropDuplicates(["job_id", "skill"])
@@ -36,8 +34,6 @@ def _tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     worded = shapes.filter(F.col("core") != "")
     # Terms of symbols only have no word to join on; they are matched by the compiled regex.
     symbolic = compile_terms(shapes.filter(F.col("core") == "").select("skill", "term"))
-    if symbolic is None:
-        raise ValueError(f"more than {MAX_COMPILED_TERMS} dictionary terms hold no letter or digit")
     max_words = worded.agg(F.max("words")).first()[0] or 0
     parts = []
     if max_words:
