@@ -13,12 +13,14 @@ work parallel however many batches are pending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.ordering import ordered_ids
 from hirescope.plans.etl import build_jobs, load_new_versions, tag_jobs
-from hirescope.sources.landed import NORMALIZERS, canonical, missing_keys
+from hirescope.sources.landed import NORMALIZERS, Normalizer, canonical, missing_keys
 from hirescope.sources.store import Store
 from hirescope.sources.tables import unique_pages
 
@@ -35,10 +37,11 @@ def landed_batches(pages: DataFrame) -> DataFrame:
     return ordered_ids(batches, ["first_landed_at", "batch_id"], "batch_ord")
 
 
-def landed_payloads(pages: DataFrame, search: str | None = None, limit: int | None = 100) -> DataFrame:
+def landed_payloads(pages: DataFrame, search: str | None = None, limit: int | None = 100,
+                    normalizers: dict[str, Normalizer] = NORMALIZERS) -> DataFrame:
     """Every batch's payloads (its board's normalizer output) numbered ``pos`` from 0 in page,
     item_pos order, with the ', '-joined ``missing`` required keys ('' when valid)."""
-    parts = [canonical(fn(pages, search, limit)) for fn in NORMALIZERS.values()]
+    parts = [canonical(fn(pages, search, limit)) for fn in normalizers.values()]
     feed = parts[0]
     for part in parts[1:]:
         feed = feed.unionByName(part)
@@ -56,53 +59,45 @@ def payload_warnings(payloads: DataFrame) -> DataFrame:
                  F.lit(": Missing required keys: "), F.col("missing")).alias("warning"))
 
 
-def _payload_json() -> F.Column:
+def _payload_json() -> Column:
     fields = ("source", "external_id", "url", "title", "company", "location", "description", "posted_at", "tags",
               "job_type", "category", "remote", "content_hash")
     return F.to_json(F.struct(*[F.col(c) for c in fields]))
 
 
-def _run_events(batches: DataFrame, counts: DataFrame | None, environment: str, search: str | None,
-                limit: int | None, status: str, error: str | None = None) -> DataFrame:
-    base = batches.select(
-        "batch_id", "batch_ord", "source", F.lit(search if search else None).cast("string").alias("search"),
-        F.lit(limit).cast("int").alias("run_limit"), F.lit(environment).alias("environment"),
-        F.current_timestamp().alias("started_at"))
-    if counts is not None:
-        base = base.join(counts, "batch_id", "left")
-    running = base.select("batch_id", F.lit(1).alias("state_seq"), F.col("started_at").alias("event_at"), "source",
-                          "search", "run_limit", "environment", F.lit("running").alias("status"), "started_at")
-    final_cols = [F.lit(2).alias("state_seq"), F.current_timestamp().alias("event_at"), "source", "search",
-                  "run_limit", "environment", F.lit(status).alias("status"), "started_at",
-                  F.current_timestamp().alias("finished_at")]
-    if counts is not None:
-        final_cols += ["fetched", "inserted_raw", "inserted_jobs", "inserted_skills",
-                       F.when(F.size("warnings") > 0, F.col("warnings")).alias("warnings")]
-    else:
-        final_cols += [F.lit(0).cast("long").alias(c) for c in ("fetched", "inserted_raw", "inserted_jobs",
-                                                                  "inserted_skills")]
-    final = base.select("batch_id", *final_cols, F.lit(error).cast("string").alias("error"))
-    return running.unionByName(final, allowMissingColumns=True)
+def _now() -> Column:
+    return F.lit(dt.datetime.now(dt.timezone.utc))
+
+
+def _run_state(batches: DataFrame, state_seq: int, status: Column, **more: Column) -> DataFrame:
+    """Events of one state, all at the present time; ``batches`` tells when and how the runs were started."""
+    shown = ("run_id", "source", "search", "run_limit", "environment", "started_at")
+    return batches.select(*shown, F.lit(state_seq).alias("state_seq"), _now().alias("event_at"), status.alias("status"),
+                          *(value.alias(name) for name, value in more.items()))
 
 
 def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, environment: str = "production",
                   search: str | None = None, limit: int | None = 100, ingested_at=None,
-                  stop_after: str | None = None) -> DataFrame:
+                  stop_after: str | None = None, normalizers: dict[str, Normalizer] | None = None) -> DataFrame:
     """Ingest every landed batch in landing order; one row per batch with its run's counts.
 
-    Records a 'running' and a final event per batch (run ids above the stored ones, in batch
-    order).  On failure the runs are recorded as 'failed' with the error, then it is raised.
+    Records a 'running' event per batch before the work and a final one after it (run ids above the
+    stored ones, in batch order), so a killed ingest leaves runs that are still running.  On failure the
+    runs are recorded as 'failed' with the error, then it is raised.  ``normalizers`` adds boards to the
+    built-in ones; a batch of a board that has none is recorded as failed and the others go on.
     ``stop_after`` ('raw' or 'jobs') stops between writes, to exercise recovery.
     """
     batches = landed_batches(pages)
     run_base = store.read("run_events").select(F.coalesce(F.max("run_id"), F.lit(0))).scalar()
-    batches = batches.withColumn("run_id", run_base + F.col("batch_ord")).checkpoint()
-
-    def record(events: DataFrame) -> None:
-        store.append("run_events", events.join(batches.select("batch_id", "run_id"), "batch_id").drop("batch_id"))
+    registry = NORMALIZERS | (normalizers or {})
+    batches = batches.select(
+        "*", (run_base + F.col("batch_ord")).alias("run_id"), F.lit(search if search else None).cast("string").alias("search"),
+        F.lit(limit).cast("int").alias("run_limit"), F.lit(environment).alias("environment"), _now().alias("started_at"),
+        F.coalesce(F.col("source").isin(*registry), F.lit(False)).alias("known")).checkpoint()
+    store.append("run_events", _run_state(batches, 1, F.lit("running")))
 
     try:
-        payloads = landed_payloads(pages, search, limit).join(batches.select("batch_id", "batch_ord"), "batch_id")
+        payloads = landed_payloads(pages, search, limit, registry).join(batches.select("batch_id", "batch_ord"), "batch_id")
         payloads = payloads.checkpoint()
         warnings = payload_warnings(payloads)
         valid = payloads.filter(F.col("missing") == "").withColumn("payload_json", _payload_json()) \
@@ -141,12 +136,16 @@ def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, enviro
     except IngestInterrupted:
         raise
     except Exception as exc:
-        record(_run_events(batches, None, environment, search, limit, "failed", f"{type(exc).__name__}: {exc}"))
+        store.append("run_events", _run_state(batches, 2, F.lit("failed"), finished_at=_now(),
+                                              error=F.lit(f"{type(exc).__name__}: {exc}")))
         raise
-    record(_run_events(batches, counts.drop("warning_count"), environment, search, limit, "success"))
-    return (batches.join(counts, "batch_id")
-            .select("batch_id", "source", F.lit("success").alias("status"), "fetched", "inserted_raw",
-                    "inserted_jobs", "inserted_skills", "warning_count"))
+    ended = batches.join(counts, "batch_id").withColumn("status", F.when(F.col("known"), "success").otherwise("failed"))
+    found = {name: F.col(name) for name in ("fetched", "inserted_raw", "inserted_jobs", "inserted_skills")}
+    store.append("run_events", _run_state(
+        ended, 2, F.col("status"), finished_at=_now(), **found,
+        warnings=F.when(F.size("warnings") > 0, F.col("warnings")),
+        error=F.when(~F.col("known"), F.concat(F.lit("unknown board: "), F.coalesce("source", F.lit("none"))))))
+    return ended.select("batch_id", "source", "status", *found, "warning_count")
 
 
 def load_landed_raw_only(store: Store, pages: DataFrame, environment: str = "production", ingested_at=None,

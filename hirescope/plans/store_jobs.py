@@ -7,6 +7,7 @@ Every job is safe to rerun on its own output (the second run appends nothing).
 
 from __future__ import annotations
 
+import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from hirescope.session import work_dir
 from hirescope.sources.store import STORE_TABLES, Store
 from hirescope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def open_store(spark: SparkSession, tables_dir: str, name: str) -> Store:
     return Store.open(spark, work_dir(spark, name), base_dir=tables_dir)
@@ -31,7 +34,9 @@ def feed_load_raw_job(spark: SparkSession, tables_dir: str, environment: str = "
 def raw_to_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New jobs from the stored raw versions, appended to a job store over the given tables."""
     store = open_store(spark, tables_dir, "raw-to-jobs")
-    return etl.build_jobs(store).new_jobs.select(*etl.JOB_COLUMNS)
+    build = etl.build_jobs(store)
+    log.warning("set aside %d postings without a title", build.null_titles.count())
+    return build.new_jobs.select(*etl.JOB_COLUMNS)
 
 
 def tag_untagged_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
