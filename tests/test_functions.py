@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tests import models
 
 DATES = ["2026-01-10", "20260110", "2026-W02-6", "2026-01-10T08:00:00", "2026-1-5", "2026-02-30", "0000-01-01",
          "1700000000", "n/a", "", None, " 2026-01-10", "2020-W53-7", "2021-W53-1", "2024-02-29", "9999-12-31",
-         "2026-W00-1", "2026-W02-8", "2026-01-10 "]
+         "2026-W00-1", "2026-W02-8", "2026-01-10 ", "2026-01-10\n", "2026-W02-6\n", "9999-W52-6"]
 
 
 def test_iso_date_matches_model(spark):
@@ -42,46 +43,45 @@ def test_lenient_posted_dates_match_model(spark):
     assert all(strict[s] == models.iso_date(s) for s in LENIENT_DATES)
 
 
-# Made-up texts with quotes, backslashes, control characters, accents, emoji and HTML.
-TEXTS = ["plain", 'He said "hi" \\ there', "tab\there\nnew", "ctrl\x01\x1f\x0b end", "Zürich – café ☕ 😀",
-         "<p>a<b>c</b> &amp;lt; &nbsp;x&copy</p>", "  padded ", None, "", " nbsp ",
-         "&#65;&#x42;&amp", "a<b>c</b> &amp;lt;", "\x1cinfo sep\x1d", "line sep"]
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_version_hash_matches_json_dumps(spark):
-    rows = [(t, t, t) for t in TEXTS]
-    df = spark.createDataFrame(rows, "a string, b string, c string")
-    out = df.select("a", "b", "c", version_hash(F.col("a"), F.lit(None).cast("string"), F.col("b"), F.col("c"),
-                                                F.lit("Co"), F.col("a"), F.col("b"), F.col("c")).alias("h")).collect()
-    for r in out:
-        assert r.h == models.version_hash(r.a, None, r.b, r.c, "Co", r.a, r.b, r.c), repr(r.a)
+# Made-up values beside the way they stand in compact JSON.
+IN_JSON = {"plain": '"plain"', 'He said "hi" \\ there': r'"He said \"hi\" \\ there"', "tab\there\nnew": r'"tab\there\nnew"',
+           "ctrl\x01\x1f\x0b end": r'"ctrl\u0001\u001f\u000b end"', "Zürich ☕ 😀": '"Zürich ☕ 😀"', None: "null", "": '""'}
 
 
-def test_fingerprint_and_keys(spark):
-    rows = [(t, t, "Berlin", "2026-01-10") for t in TEXTS] + [("  Eng ", "ACME", None, None)]
-    df = spark.createDataFrame(rows, "t string, c string, l string, p string")
-    out = df.select("*", fingerprint(F.col("t"), F.col("c"), F.col("l"), iso_date(F.col("p"))).alias("fp"),
-                    url_key16(F.col("t")).alias("k")).collect()
-    import hashlib
-    for r in out:
-        assert r.fp == models.fingerprint(r.t, r.c, r.l, models.iso_date(r.p)), repr(r.t)
-        if r.t is not None:
-            assert r.k == hashlib.md5(r.t.encode()).hexdigest()[:16]
-    a, b = spark.createDataFrame([("Eng", "Acme"), ("  ENG\t", " acme ")], "t string, c string") \
-        .select(fingerprint(F.col("t"), F.col("c"), F.lit("x"), F.lit(None).cast("date")).alias("f")).collect()
-    assert a.f == b.f
+def test_version_hash_is_the_digest_of_compact_json(spark):
+    df = spark.createDataFrame([(t,) for t in IN_JSON], "t string")
+    none, t = F.lit(None).cast("string"), F.col("t")
+    for r in df.select("t", version_hash(F.lit("board"), none, t, F.lit("T"), F.lit("Co"), none, t, F.lit("")).alias("h")).collect():
+        shown = IN_JSON[r.t]
+        assert r.h == _sha256(f'{{"company":"Co","description":{shown},"external_id":null,"location":null,'
+                              f'"posted_at":"","source":"board","title":"T","url":{shown}}}'), repr(r.t)
+
+
+def test_fingerprints_have_known_digests(spark):
+    known = {("  Eng\t", "ACME", "Berlin", "2026-01-10"): "eng|acme|berlin|2026-01-10",
+             ("Eng", " acme ", " berlin", "20260110"): "eng|acme|berlin|2026-01-10",
+             ("Chef de Café", None, None, "n/a"): "chef de café|||", ("", "", "", None): "|||"}
+    df = spark.createDataFrame(list(known), "t string, c string, l string, p string")
+    for r in df.select("*", fingerprint(F.col("t"), F.col("c"), F.col("l"), iso_date(F.col("p"))).alias("fp")).collect():
+        assert r.fp == _sha256(known[r.t, r.c, r.l, r.p])
+    key = spark.createDataFrame([("https://jobs.example/1",)], "u string").select(url_key16(F.col("u"))).first()[0]
+    assert key == hashlib.md5(b"https://jobs.example/1").hexdigest()[:16]
 
 
 def test_cleaning_and_display_text(spark):
-    df = spark.createDataFrame([(t,) for t in TEXTS], "t string")
+    known = {"<p>a<b>c</b> &amp;lt; &nbsp;x&copy</p>": "a c  &lt;  x©", "  padded ": "padded", None: "", "": "",
+             "&#65;&#x42;&amp": "AB&", "a<b>c</b> &amp;lt;": "a c  &lt;"}
+    df = spark.createDataFrame([(t,) for t in known], "t string")
     out = df.select("t", clean_board_description(F.col("t")).alias("clean"), display_text(F.col("t")).alias("disp"),
                     preview(display_text(F.col("t")), 5).alias("pre")).collect()
     for r in out:
-        assert r.clean == models.clean_board(r.t), repr(r.t)
+        assert r.clean == known[r.t], repr(r.t)
         assert r.disp == models.display_text(r.t), repr(r.t)
         assert r.pre == (r.disp if len(r.disp) <= 5 else r.disp[:5] + "...")
-    got = {r.t: r.clean for r in out}
-    assert got["a<b>c</b> &amp;lt;"] == "a c  &lt;"
 
 
 def test_buckets_are_utc_floors(spark):

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from hirescope.plans import etl
 from hirescope.plans.ingest import IngestInterrupted, ingest_landed, landed_batches, load_landed_raw_only
 from hirescope.plans.store_jobs import store_summary
-from hirescope.sources.feed import feed_payloads
+from hirescope.sources.feed import feed_quarantine
 from hirescope.sources.store import Store
 from hirescope.sources.tables import read_table
-from tests import models
 from tests.conftest import data_dir
 
 WHEN = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
@@ -23,26 +22,32 @@ def _store(spark, scratch, name, scale="sf0.01"):
     return Store.open(spark, f"{scratch}/{name}", base_dir=data_dir(scale))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_feed_load_matches_sequential_rule_and_is_idempotent(spark, scratch, scale):
-    tables = data_dir(scale)
-    lines = read_table(spark, tables, "feed_lines")
-    store = _store(spark, scratch, "feed", scale)
-    got = etl.feed_load_raw(store, lines, "production", WHEN).collect()
-    stored = []
-    for r in read_table(spark, tables, "posting_versions").collect():
-        h = r.content_hash or models.version_hash(r.source, r.external_id, r.url, r.title, r.company, r.location,
-                                                  r.description, r.posted_at)
-        stored.append((h, r.url))
-    payloads = sorted(feed_payloads(lines).filter((F.col("source").isNotNull()) & (F.col("source") != "")).collect(),
-                      key=lambda r: (r.file_name, r.line_no))
-    rows = [((p.file_name, p.line_no), p.content_hash or models.version_hash(p.source, p.external_id, p.url, p.title,
-                                                                             p.company, p.location, p.description,
-                                                                             p.posted_at), p.url) for p in payloads]
-    assert sorted((r.file_name, r.line_no) for r in got) == sorted(models.insert_if_absent(rows, stored))
-    ids = [r.id for r in sorted(store.read_appended("posting_versions").collect(), key=lambda r: r.id)]
-    base_max = read_table(spark, tables, "posting_versions").agg(F.max("id")).first()[0]
-    assert ids == list(range(base_max + 1, base_max + 1 + len(got)))
+# Made-up feed lines, some of them broken, with what becomes of each.
+FEED = [
+    ('{"source": "sample", "url": "https://a.example/1", "title": "Baker"}', "loaded"),
+    ('{"title": "Baker", "url": "https://a.example/1", "source": "sample"}', "stored already"),
+    ('{"source": "sample", "url": "https://a.example/2", "title": "Baker"} trailing', "bad_json"),
+    ('{"source": "sample", "url": "https://a.example/3"}{"source": "sample"}', "bad_json"),
+    ('{"source": "sample", "url": "https://a.example/4"}, {"source": "sample"}', "bad_json"),
+    ("{'source': 'sample', 'url': 'https://a.example/5'}", "bad_json"),
+    ('{"source": "sample", "url": "https://a.exam', "bad_json"),
+    ('[{"source": "sample"}]', "bad_json"),
+    ('{"source": "", "url": "https://a.example/6"}', "missing_source"),
+    ("   ", "skipped"),
+    ('  {"source": "sample", "url": null, "title": null, "tags": ["a", "b"]}  ', "loaded"),
+]
+
+
+def test_feed_load_takes_whole_objects_once(spark, scratch):
+    lines = spark.createDataFrame([("f.jsonl", i, line) for i, (line, _) in enumerate(FEED)],
+                                  "file_name string, line_no long, line string")
+    store = _store(spark, scratch, "feed")
+    loaded = etl.feed_load_raw(store, lines, "production", WHEN).collect()
+    assert sorted(r.line_no for r in loaded) == [i for i, (_, fate) in enumerate(FEED) if fate == "loaded"]
+    aside = {r.line_no: r.reason for r in feed_quarantine(lines).collect()}
+    assert aside == {i: fate for i, (_, fate) in enumerate(FEED) if fate in ("bad_json", "missing_source")}
+    base_max = read_table(spark, data_dir("sf0.01"), "posting_versions").agg(F.max("id")).first()[0]
+    assert sorted(r.id for r in store.read_appended("posting_versions").collect()) == [base_max + 1, base_max + 2]
     assert etl.feed_load_raw(store, lines, "production", WHEN).count() == 0
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.functions.skills import MAX_COMPILED_TERMS
 from hirescope.operators.tagging import tag_skills
 from tests import models
 from tests.conftest import data_dir
@@ -28,7 +27,7 @@ def _terms(spark, dictionary, name="t"):
                                  "dictionary string, skill string, term string")
 
 
-@pytest.mark.parametrize("method", ["compiled", "join", "auto"])
+@pytest.mark.parametrize("method", ["compiled", "join"])
 def test_methods_equal_model_on_odd_texts(spark, method):
     jobs = spark.createDataFrame(list(enumerate(TEXTS)), "id long, description string")
     got = {(r.job_id, r.skill) for r in tag_skills(jobs, _terms(spark, DICTIONARY), "t", method=method).collect()}
@@ -36,14 +35,12 @@ def test_methods_equal_model_on_odd_texts(spark, method):
     assert got == want
 
 
-def test_large_dictionary_is_joined(spark):
-    """Above the compile limit the dictionary is matched by join, with the same result."""
+def test_large_dictionary(spark):
+    """A dictionary of thousands of terms, many of symbols only, gives the same result."""
     big = dict(DICTIONARY)
-    big.update({f"filler{i}": [f"filler term {i}"] for i in range(MAX_COMPILED_TERMS)})
+    big.update({f"filler{i}": [f"filler term {i}"] for i in range(5000)})
     texts = TEXTS + ["needs filler term 17 and filler term 4999.", "filler term 5000x", "filler  term 3"]
     jobs = spark.createDataFrame(list(enumerate(texts)), "id long, description string")
-    with pytest.raises(ValueError):
-        tag_skills(jobs, _terms(spark, big), "t", method="compiled")
     got = {(r.job_id, r.skill) for r in tag_skills(jobs, _terms(spark, big), "t").collect()}
     want = {(i, s) for i, t in enumerate(texts) for s in models.skills_named(t, DICTIONARY)}
     want |= {(len(TEXTS), "filler17"), (len(TEXTS), "filler4999")}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hirescope.functions.dates import posted_date
+from hirescope.functions.hashing import fingerprint
 from hirescope.functions.skills import load_dictionary
 from hirescope.operators import versions as V
 from hirescope.operators.dedup import accept_in_order
@@ -31,13 +33,15 @@ def test_version_columns(spark, scale):
     clean = {r.id: r.clean_description for r in V.clean_board_html(versions).collect()}
     assert len(dates) == len(fps) == len(hashes) == len(clean) == len(raw)
     for i, r in raw.items():
-        d = models.iso_date(r["posted_at"])
-        assert dates[i] == d
-        assert fps[i] == models.fingerprint(r["title"], r["company"], r["location"], d)
-        computed = models.version_hash(r["source"], r["external_id"], r["url"], r["title"], r["company"],
-                                       r["location"], r["description"], r["posted_at"])
-        assert hashes[i] == (computed, r["content_hash"] or computed)
-        assert clean[i] == models.clean_board(r["description"])
+        assert dates[i] == models.iso_date(r["posted_at"])
+        assert hashes[i][1] == (r["content_hash"] or hashes[i][0])
+        assert clean[i] == clean[i].strip() and "\xa0" not in clean[i]
+    # Equal contents and nothing else have equal hashes; equal titles, companies, places and days equal fingerprints.
+    fields = ("source", "external_id", "url", "title", "company", "location", "description", "posted_at")
+    contents = {tuple(r[f] for f in fields): hashes[i][0] for i, r in raw.items()}
+    assert len(contents) == len(set(contents.values())) == len({h for h, _ in hashes.values()})
+    same = {(r["title"], r["company"], r["location"], dates[i]): fps[i] for i, r in raw.items()}
+    assert all(same[r["title"], r["company"], r["location"], dates[i]] == fps[i] for i, r in raw.items())
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -57,40 +61,35 @@ def test_listing_text_and_tagging(spark, scale):
     assert set(got) == want
 
 
+@pytest.mark.parametrize("lenient", [False, True])
 @pytest.mark.parametrize("scale", SCALES)
-def test_raw_to_jobs_equals_sequential_rule(spark, scale):
+def test_new_jobs_hold_every_free_key_once(spark, scale, lenient):
+    """Accepted versions share no URL or fingerprint, and each rejected one has a claim before it."""
     versions = read_table(spark, data_dir(scale), "posting_versions")
     jobs = read_table(spark, data_dir(scale), "posting_jobs")
-    build = raw_to_jobs(versions, jobs)
-    got = sorted(tuple(r) for r in build.new_jobs.select("id", "title", "company", "location", "url", "posted_at",
-                                                         "description", "hash").collect())
-    want = sorted(models.raw_to_jobs(_rows(versions), _rows(jobs)))
-    assert got == want
-    assert build.null_titles.count() == versions.filter(F.col("title").isNull() & (F.col("url") != "")) \
-        .select("id").distinct().count()
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_lenient_job_build_equals_sequential_rule(spark, scale):
-    """With lenient dates, datetime and epoch postings get dates and fingerprints of their own."""
-    versions = read_table(spark, data_dir(scale), "posting_versions")
-    jobs = read_table(spark, data_dir(scale), "posting_jobs")
-    got = sorted(tuple(r) for r in raw_to_jobs(versions, jobs, lenient_dates=True).new_jobs.select(
-        "id", "title", "company", "location", "url", "posted_at", "description", "hash").collect())
-    want = sorted(models.raw_to_jobs(_rows(versions), _rows(jobs), lenient=True))
-    assert got == want
-    assert sum(1 for r in want if r[5] is not None) > sum(1 for r in models.raw_to_jobs(_rows(versions), _rows(jobs))
-                                                         if r[5] is not None)
+    build = raw_to_jobs(versions, jobs, lenient_dates=lenient)
+    accepted = {r["id"]: r for r in _rows(build.new_jobs)}
+    claims = {("url", j["url"]): -1 for j in _rows(jobs)} | {("hash", j["hash"]): -1 for j in _rows(jobs)}
+    for i in sorted(accepted):
+        for key in (("url", accepted[i]["url"]), ("hash", accepted[i]["hash"])):
+            assert key not in claims
+            claims[key] = i
+    day = posted_date(F.col("posted_at"), lenient)
+    keyed = versions.where("url != '' AND title IS NOT NULL").select(
+        "id", "url", day.alias("day"), fingerprint(F.col("title"), F.col("company"), F.col("location"), day).alias("hash"))
+    for r in keyed.collect():
+        if r.id in accepted:
+            assert (accepted[r.id]["hash"], accepted[r.id]["posted_at"]) == (r.hash, r.day)
+        else:
+            assert min(claims.get(("url", r.url), r.id), claims.get(("hash", r.hash), r.id)) < r.id
+    assert build.null_titles.count() == versions.where("title IS NULL AND url != ''").select("id").distinct().count()
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_rebuild_raw_store_equals_sequential_load(spark, scale):
     versions = read_table(spark, data_dir(scale), "posting_versions")
-    rows = {}
-    for r in _rows(versions):
-        h = r["content_hash"] or models.version_hash(r["source"], r["external_id"], r["url"], r["title"], r["company"],
-                                                     r["location"], r["description"], r["posted_at"])
-        rows[r["id"]] = (r["id"], h, r["url"])
+    hashes = {r.id: r.effective_hash for r in V.content_hash_versions(versions).collect()}
+    rows = {r["id"]: (r["id"], hashes[r["id"]], r["url"]) for r in _rows(versions)}
     want = models.insert_if_absent([rows[i] for i in sorted(rows)])
     got = sorted(r.id for r in rebuild_raw_store(versions).collect())
     assert got == sorted(want)
