@@ -25,7 +25,7 @@ from hirescope.llm.arrow import map_rows
 from hirescope.llm.token_counts import SPACE, byte_characters
 
 #: Encoded words and tested pairs remembered per task; a memory is emptied when full.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class PrefixEncoder:

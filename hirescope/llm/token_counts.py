@@ -24,7 +24,7 @@ PRE_TOKEN = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Lengths remembered per process besides the shortcut table; the memory is emptied when full.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def byte_characters() -> dict[int, int]:
