@@ -85,8 +85,9 @@ def frequent_lines(docs: DataFrame, min_documents: int) -> DataFrame:
 
     Copies and near-copies of a document count once, else any text copied often would look like a template.
     """
-    each = docs.select("host", identity("text").alias("document"),
-                       F.explode(F.array_distinct(hashed_lines(F.col("text")).getField("line"))).alias("line"))
+    hashes = F.array_distinct(hashed_lines(F.col("text")).getField("line"))
+    marked = docs.select("host", identity("text").alias("document"), hashes.alias("lines"))  # before lines multiply the rows
+    each = marked.select("host", "document", F.explode("lines").alias("line"))
     return (each.distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
             .where(F.col("documents") >= min_documents).select("host", "line"))
 
