@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGE, FAN_OUT = 64, 16
+PAGE, FAN_OUT = 2_000, 8
 #: Items in one tree, and queries that meet it in one task.
 TREE_ROWS, QUERY_ROWS = 20_000, 2_000
 
@@ -27,7 +27,7 @@ class Page:
     items: np.ndarray  # row numbers, of a leaf only
     apart: np.ndarray  # distance of each entry from the router
     children: list["Page"] = field(default_factory=list)
-    routers: np.ndarray | None = None  # of the children
+    routers: np.ndarray | None = None  # of the children; in a leaf, its items
     radii: np.ndarray | None = None
 
 
@@ -37,26 +37,19 @@ def distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 def build(points: np.ndarray, rows: np.ndarray, router: np.ndarray) -> Page:
     apart = distances(points[rows], router)
-    if len(rows) <= PAGE or apart.max() == apart.min() == 0:
-        return Page(router, rows, apart)
-    chosen, nearest = [int(apart.argmax())], np.full(len(rows), np.inf)
-    owner = np.zeros(len(rows), int)
-    while True:  # each new router is the item farthest from the others
-        away = distances(points[rows], points[rows[chosen[-1]]])
-        owner[away < nearest] = len(chosen) - 1
-        nearest = np.minimum(nearest, away)
-        if len(chosen) == FAN_OUT or nearest.max() == 0:
-            break
-        chosen.append(int(nearest.argmax()))
-    if len(chosen) == 1:
-        return Page(router, rows, apart)
-    children = [build(points, rows[owner == i], points[rows[c]]) for i, c in enumerate(chosen)]
-    return Page(router, rows[:0], apart[chosen], children, points[rows[chosen]],
-                np.array([nearest[owner == i].max() for i in range(len(chosen))]))
-
-
-def search(tree: Page, points: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, query: np.ndarray, k: int,
-           length: float) -> list[tuple[float, int]]:
+    if len(rows) > PAGE:
+        chosen = np.linspace(0, len(rows) - 1, FAN_OUT).astype(int)
+        away = np.stack([distances(points[rows], points[row]) for row in rows[chosen]])
+        owner, nearest = away.argmin(axis=0), away.min(axis=0)
+        used = np.unique(owner)
+        if len(used) > 1:  # else all items are equal, or nearly so
+            children = [build(points, rows[owner == i], points[rows[chosen[i]]]) for i in used]
+            return Page(router, rows[:0], apart[chosen[used]], children, points[rows[chosen[used]]],
+                        np.array([nearest[owner == i].max() for i in used]))
+    return Page(router, rows, apart, routers=points[rows])
+
+
+def search(tree: Page, ids: np.ndarray, own: int, query: np.ndarray, k: int, length: float) -> list[tuple[float, int]]:
     """The k best (score, id) for one query; equal scores go to the smaller id."""
     target, square = np.append(query, 0.0), float(query @ query) + length
     slack = 1e-6 * (1 + np.sqrt(square))  # for rounding: a bound must fail clearly before anything is skipped
@@ -71,17 +64,22 @@ def search(tree: Page, points: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
             break
         near = np.abs(page.apart - away)
         if page.children:
-            for i in np.flatnonzero(near - page.radii <= reach):
-                exact = float(distances(page.routers[i:i + 1], target)[0])
+            close = np.flatnonzero(near - page.radii <= reach)
+            for i, exact in zip(close, distances(page.routers[close], target).tolist()):
                 low = exact - page.radii[i]
                 if low <= reach:
                     pushed += 1
                     heapq.heappush(queue, (max(low, bound), pushed, exact, page.children[i]))
             continue
-        rows = page.items[near <= reach]
-        rows = rows[ids[rows] != own]
-        if len(rows):
-            scores = vectors[rows] @ query
+        wanted = (near <= reach) & (ids[page.items] != own)
+        if wanted.any():
+            if 2 * wanted.sum() > len(wanted):  # copying most of a page costs more than the products it saves
+                rows, scores = page.items[wanted], (page.routers @ target)[wanted]
+            else:
+                rows, scores = page.items[wanted], page.routers[wanted] @ target
+            if len(rows) > k:  # no more than the k best and their equals can matter
+                good = scores >= np.partition(scores, -k)[-k]
+                rows, scores = rows[good], scores[good]
             best += zip((-scores).tolist(), ids[rows].tolist())
             best = heapq.nsmallest(k, best)
             if len(best) == k:
@@ -119,7 +117,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
             points = np.column_stack([rows, np.sqrt(length - squares)])
             tree = build(points, np.arange(len(ids)), points.mean(axis=0))
             for query_id, query in zip(asked_rows["vec_id"], asked_rows["vector"]):
-                found = search(tree, points, rows, ids, query_id, np.asarray(query, float), k, length)
+                found = search(tree, ids, query_id, np.asarray(query, float), k, length)
                 out += [(query_id, vec_id, score) for score, vec_id in found]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
