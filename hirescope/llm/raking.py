@@ -42,21 +42,24 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, max_roun
     aggregates over the cells, which never reach the driver; only the largest deviation does.
     """
     checkpoint_root(cells.sparkSession)
-    cells = cells.withColumn("weight", F.col("tokens").cast("double")).checkpoint()
+    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for name in MARGINALS:
+        share = targets.where(F.col("marginal") == name).select(F.col("value").alias(name), F.col("share").alias(f"{name}_share"))
+        cells = cells.join(share, name)
+    cells = cells.checkpoint()
     for _ in range(max_rounds):
         cells = cells.withColumn("worst", F.lit(0.0))
         for name in MARGINALS:
-            share = targets.where(F.col("marginal") == name).select(F.col("value").alias(name), "share")
-            factor = cells.groupBy(name).agg(F.sum("weight").alias("total")).join(share, name).select(
-                name, (F.col("share") / F.col("total")).alias("factor"))
-            cells = cells.join(factor, name).select(
-                *MARGINALS, "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
-                F.greatest("worst", F.abs(1 - F.col("factor"))).alias("worst"))
+            factor = cells.groupBy(name).agg((F.max(f"{name}_share") / F.sum("weight")).alias("factor"))
+            # Merged, as a broadcast table takes a whole memory page on the driver however small it is.
+            cells = cells.join(factor.hint("merge"), name).withColumns({
+                "weight": F.col("weight") * F.col("factor"),
+                "worst": F.greatest("worst", F.abs(1 - F.col("factor")))}).drop("factor")
         cells = cells.checkpoint()
         worst = cells.agg(F.max("worst")).first()[0]
         if worst is None or worst <= tolerance:
             break
-    return cells.drop("worst")
+    return cells.select(*MARGINALS, "tokens", "weight")
 
 
 def flattened_targets(cells: DataFrame, power: float) -> DataFrame:
