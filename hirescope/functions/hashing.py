@@ -28,7 +28,7 @@ def _lower_control_escapes(json_text: Column) -> Column:
 def compact_json(fields: dict[str, Column]) -> Column:
     """Compact JSON object text (',' and ':' separators, keys in the given order, nulls written,
     non-ASCII unescaped) as Python's ``json.dumps(..., separators=(',', ':'), ensure_ascii=False)``."""
-    struct = F.struct(*[col.cast("string").alias(name) for name, col in fields.items()])
+    struct = F.struct(*[col.alias(name) for name, col in fields.items()])
     return _lower_control_escapes(F.to_json(struct, {"ignoreNullFields": "false"}))
 
 
@@ -39,7 +39,13 @@ def version_hash(source: Column, external_id: Column, url: Column, title: Column
         "company": company, "description": description, "external_id": external_id, "location": location,
         "posted_at": posted_at, "source": source, "title": title, "url": url,
     }
-    return F.sha2(compact_json({k: values[k] for k in VERSION_HASH_KEYS}), 256)
+    return F.sha2(compact_json({k: values[k].cast("string") for k in VERSION_HASH_KEYS}), 256)
+
+
+def version_hash_of_object(values: Column) -> Column:
+    """Version hash of a JSON object given as map<string,variant>: values keep their JSON types, so the
+    number 12 and the text "12" differ.  Zeros at the end of a fraction are not kept."""
+    return F.sha2(compact_json({k: values.getItem(k) for k in VERSION_HASH_KEYS}), 256)
 
 
 def version_hash_of(df_cols=None) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import bucket, resolve_grain, utc_date
-from hirescope.functions.text import non_blank
+from hirescope.functions.text import non_blank, strip_ws
 from hirescope.operators.filters import (ViewFilter, date_value, ingested_predicate, posted_predicate, scope_predicate,
                                          search_predicate)
 from hirescope.operators.runs import current_run_status
@@ -76,6 +76,43 @@ def top_skills(skills: DataFrame, jobs: DataFrame, versions: DataFrame, view: Vi
     return rank_top(counts, limit).select("rank", "skill", "n")
 
 
+def skill_demand_by_company(skills: DataFrame, jobs: DataFrame, versions: DataFrame,
+                            view: ViewFilter = ViewFilter()) -> DataFrame:
+    """(company, rank, skill, n): each company's skills by the number of its distinct jobs in the view.
+
+    Companies are told apart as in fingerprints, without outer white space and case; jobs without one are
+    left out.  A company's ranking holds at most one row per skill, so its window is bounded.
+    """
+    in_view = jobs_in_view(jobs, versions, view)
+    named = (jobs.join(in_view, "id", "left_semi")
+             .select(F.col("id").alias("job_id"), F.lower(strip_ws(F.col("company"))).alias("company"))
+             .filter(F.col("company") != ""))
+    counts = named.join(skills, "job_id").groupBy("company", "skill").agg(F.count_distinct("job_id").alias("n"))
+    return rank_top(counts, None, partition="company").select("company", "rank", "skill", "n")
+
+
+def skills_asked_together(skills: DataFrame, jobs: DataFrame, versions: DataFrame,
+                          view: ViewFilter = ViewFilter()) -> DataFrame:
+    """(skill_a, skill_b, jobs, jobs_a, jobs_b, lift) for every two skills that one job of the view asks for.
+
+    ``lift`` compares the jobs with both skills to what chance would give (1).  Pairs are formed within a
+    job, whose skills are bounded by the dictionary, and summed map-side.
+    """
+    in_view = jobs_in_view(jobs, versions, view).withColumnRenamed("id", "job_id")
+    asked = (skills.join(in_view, "job_id", "left_semi")
+             .groupBy("job_id").agg(F.collect_set("skill").alias("skills")))
+    each = asked.select("skills", F.explode("skills").alias("skill_a"))
+    pairs = (each.select("skill_a", F.explode(F.filter("skills", lambda other: other > F.col("skill_a"))).alias("skill_b"))
+             .groupBy("skill_a", "skill_b").agg(F.count("*").alias("jobs")))
+    alone = each.groupBy("skill_a").agg(F.count("*").alias("jobs_a"))
+    total = asked.select(F.count("*")).scalar()
+    # Doubles, as the products of large counts leave the range of a long.
+    chance = F.col("jobs_a").cast("double") * F.col("jobs_b")
+    return (pairs.join(alone, "skill_a").join(alone.toDF("skill_b", "jobs_b"), "skill_b")
+            .select("skill_a", "skill_b", "jobs", "jobs_a", "jobs_b",
+                    (F.col("jobs").cast("double") * total / chance).alias("lift")))
+
+
 def top_skills_all_envs(skills: DataFrame, limit: int | None = 20) -> DataFrame:
     """(rank, skill, n): skills by number of stored pairs, every environment together."""
     counts = skills.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import bucket_6h, posted_date, utc_date
-from hirescope.functions.hashing import fingerprint, version_hash_of
+from hirescope.functions.hashing import fingerprint, version_hash_of, version_hash_of_object
 from hirescope.functions.ordering import ordered_ids
+from hirescope.functions.strict_json import one_json
 from hirescope.functions.text import non_blank
 from hirescope.operators.dedup import accept_in_order, first_versions
 from hirescope.operators.tagging import new_skill_pairs
@@ -70,7 +71,7 @@ def raw_to_jobs(versions: DataFrame, jobs: DataFrame, lenient_dates: bool = Fals
     Versions without a URL (null or '') are skipped; versions without a title are set aside.
     ``lenient_dates`` also reads datetimes and epochs as posting dates (see ``posted_date``).
     """
-    rows = unique_versions(versions.select("id", "title", "company", "location", "url", "description", "posted_at"))
+    rows = unique_versions(versions.select("id", "title", "company", "location", "url", "posted_at"))
     rows = rows.filter(non_blank(F.col("url")))
     null_titles = rows.filter(F.col("title").isNull()).select("id", "url")
     rows = rows.filter(F.col("title").isNotNull()).withColumn("posted_date",
@@ -78,7 +79,9 @@ def raw_to_jobs(versions: DataFrame, jobs: DataFrame, lenient_dates: bool = Fals
     rows = rows.withColumn("fp", fingerprint(F.col("title"), F.col("company"), F.col("location"), F.col("posted_date")))
     accepted = accept_in_order(rows.select("id", "url", "fp"), claimed_urls=jobs.select("url"),
                                claimed_keys=jobs.select(F.col("hash").alias("fp")))
-    new_jobs = rows.join(accepted.select("id"), "id", "left_semi").select(
+    # Descriptions are fetched for accepted rows only; those of the whole store never enter a shuffle for distinct rows.
+    texts = unique_versions(versions.select("id", "description").join(accepted.select("id"), "id", "left_semi"))
+    new_jobs = rows.join(texts, "id").select(
         "id", "title", "company", "location", "url", F.col("posted_date").alias("posted_at"), "description",
         F.col("fp").alias("hash"))
     return JobBuild(new_jobs, null_titles)
@@ -155,7 +158,9 @@ def load_new_versions(store: Store, payloads: DataFrame, order_cols: list[str],
 def feed_payload_rows(lines: DataFrame) -> DataFrame:
     """Loadable feed payloads (source not blank) shaped for ``plan_new_versions``."""
     payloads = feed_payloads(lines).filter(non_blank(F.col("source")))
-    return payloads.withColumnRenamed("line", "payload_json").withColumnRenamed("content_hash", "hash")
+    typed = one_json(F.col("line"), "{", "map<string,variant>")
+    return (payloads.withColumn("hash", F.coalesce("content_hash", version_hash_of_object(typed))).drop("content_hash")
+            .withColumnRenamed("line", "payload_json"))
 
 
 def feed_load_raw(store: Store, lines: DataFrame, environment: str = "production", ingested_at=None,
@@ -194,6 +199,41 @@ def rebuild_raw_store(versions: DataFrame) -> DataFrame:
     return first_versions(keyed, None, order="id").select("id", "hash")
 
 
+def version_outcomes(versions: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What becomes of every stored version, and the versions set aside because they have no title.
+
+    The first result has (id, source, environment, outcome, job_id).  ``outcome`` is 'new' (``raw_to_jobs``
+    accepts it), 'stored' (a job has its id), 'no_url', 'no_title', 'url_taken' or 'fingerprint_taken';
+    ``job_id`` is the job that the version is or that holds its key.  An accepted version holds its keys
+    against later ones only.
+    """
+    build = raw_to_jobs(versions, jobs)
+    new = build.new_jobs.select("id", "url", "hash").checkpoint()
+    owners = jobs.select("id", "url", "hash", F.lit(None).cast("long").alias("since")).unionByName(
+        new.withColumn("since", F.col("id")))
+
+    def holders(key: str) -> DataFrame:
+        return owners.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("id").alias(f"{key}_job"),
+                                                                      F.min("since").alias(f"{key}_since"))
+
+    def held(key: str) -> Column:
+        return F.col(f"{key}_job").isNotNull() & F.coalesce(F.col(f"{key}_since") < F.col("id"), F.lit(True))
+
+    rows = unique_versions(versions.select("id", "source", "environment", "url", "title", "company", "location", "posted_at"))
+    rows = rows.withColumn("hash", fingerprint(F.col("title"), F.col("company"), F.col("location"),
+                                               posted_date(F.col("posted_at"))))
+    own = new.select("id", F.lit("new").alias("own")).unionByName(
+        jobs.select("id", F.lit("stored").alias("own")).join(new, "id", "left_anti"))
+    outcome = (F.when(F.col("own").isNotNull(), F.col("own")).when(~non_blank(F.col("url")), "no_url")
+               .when(F.col("title").isNull(), "no_title").when(held("url"), "url_taken")
+               .when(held("hash"), "fingerprint_taken"))
+    job = (F.when(F.col("own").isNotNull(), F.col("id")).when(F.col("outcome") == "url_taken", F.col("url_job"))
+           .when(F.col("outcome") == "fingerprint_taken", F.col("hash_job")))
+    found = (rows.join(own, "id", "left").join(holders("url"), "url", "left").join(holders("hash"), "hash", "left")
+             .withColumn("outcome", outcome))
+    return found.select("id", "source", "environment", "outcome", job.alias("job_id")), build.null_titles
+
+
 def backfill_environment(versions: DataFrame, events: DataFrame, out_root: str) -> DataFrame:
     """Fill the missing environment of raw versions and run events ('test' for source 'sample',
     else 'production'), writing both tables anew under ``out_root``; returns the row summary."""

@@ -180,6 +180,47 @@ where k.skill in (select skill from top) group by js.bucket, k.skill
 """
 
 
+def skill_demand_by_company_job(spark: SparkSession, tables_dir: str, environment: str = "production", source=None,
+                                date_from=None, date_to=None, search: str = "") -> DataFrame:
+    """Which employers drive the demand for each skill: every company's skills, ranked by its jobs."""
+    skills, jobs, versions = _tables(spark, tables_dir, "posting_skills", "posting_jobs", "posting_versions")
+    return A.skill_demand_by_company(skills, jobs, versions,
+                                     FL.ViewFilter(environment, source, date_from, date_to, search))
+
+
+# Python's white space at both ends of a text, which str.strip() removes.
+_OUTER_WS = r"^[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_OUTER_WS += "|" + _OUTER_WS[1:] + "$"
+
+SKILL_DEMAND_BY_COMPANY_SQL = f"""
+with j as (select id, lower(regexp_replace(company, '{_OUTER_WS}', '', 'g')) as company from posting_jobs
+           where url in (select url from posting_versions where environment = 'production')),
+c as (select j.company, k.skill, count(distinct j.id)::bigint as n
+      from j join posting_skills k on k.job_id = j.id where j.company <> '' group by j.company, k.skill)
+select company, cast(row_number() over (partition by company order by n desc, skill) as integer) as rank, skill, n from c
+"""
+
+
+def skills_asked_together_job(spark: SparkSession, tables_dir: str, environment: str = "production", source=None,
+                              date_from=None, date_to=None, search: str = "") -> DataFrame:
+    """Which skills employers ask for together, and how much more often than chance would have it."""
+    skills, jobs, versions = _tables(spark, tables_dir, "posting_skills", "posting_jobs", "posting_versions")
+    return A.skills_asked_together(skills, jobs, versions,
+                                   FL.ViewFilter(environment, source, date_from, date_to, search))
+
+
+SKILLS_ASKED_TOGETHER_SQL = """
+with k as (select distinct job_id, skill from posting_skills where job_id in (
+             select id from posting_jobs where url in (select url from posting_versions where environment = 'production'))),
+s as (select skill, count(*)::bigint as n from k group by skill),
+p as (select a.skill as skill_a, b.skill as skill_b, count(*)::bigint as jobs
+      from k a join k b on a.job_id = b.job_id and a.skill < b.skill group by a.skill, b.skill)
+select p.skill_a, p.skill_b, p.jobs, a.n as jobs_a, b.n as jobs_b,
+       p.jobs::double * (select count(distinct job_id) from k) / (a.n::double * b.n) as lift
+from p join s a on a.skill = p.skill_a join s b on b.skill = p.skill_b
+"""
+
+
 def source_facet_job(spark: SparkSession, tables_dir: str, environment: str = "production") -> DataFrame:
     """Boards available for filtering in an environment."""
     (versions,) = _tables(spark, tables_dir, "posting_versions")

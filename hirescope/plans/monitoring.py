@@ -5,14 +5,19 @@ Each job takes ``(spark, tables_dir)``; ``*_SQL`` constants state the same resul
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import runs as R
 from hirescope.operators import versions as V
+from hirescope.operators.integrity import store_integrity
 from hirescope.operators.tagging import stale_skill_pairs, tag_skills
-from hirescope.plans.etl import rebuild_raw_store
+from hirescope.plans.etl import rebuild_raw_store, version_outcomes
 from hirescope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def current_run_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every ingest run."""
@@ -247,9 +252,8 @@ def listing_display_text_job(spark: SparkSession, tables_dir: str, width: int =
 
 
 def tag_skills_full_job(spark: SparkSession, tables_dir: str, dictionary: str = "default",
-                        method: str = "auto") -> DataFrame:
-    """Every (job, skill) the chosen dictionary finds in the job descriptions (``method``: compiled
-    regexes, a word-gram join, or ``auto`` by dictionary size)."""
+                        method: str = "join") -> DataFrame:
+    """Every (job, skill) the chosen dictionary finds in the job descriptions (for ``method`` see ``tag_skills``)."""
     return tag_skills(read_table(spark, tables_dir, "posting_jobs"), read_table(spark, tables_dir, "skill_terms"),
                       dictionary, method)
 
@@ -274,3 +278,34 @@ where skill not in (select skill from skill_terms where dictionary = 'default')
 def rebuild_raw_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows an insert-if-absent load in id order would keep."""
     return rebuild_raw_store(read_table(spark, tables_dir, "posting_versions"))
+
+
+def version_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each stored version is a job or not, and which job stands in its place."""
+    outcomes, null_titles = version_outcomes(read_table(spark, tables_dir, "posting_versions"),
+                                             read_table(spark, tables_dir, "posting_jobs"))
+    log.warning("set aside %d postings without a title", null_titles.count())
+    return outcomes
+
+
+def store_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of the stores break their keys, references or required values."""
+    return store_integrity(*(read_table(spark, tables_dir, name) for name in (
+        "posting_versions", "posting_jobs", "posting_skills", "run_events")))
+
+
+STORE_INTEGRITY_SQL = """
+select 'posting_versions' as table_name, 'repeated_id' as check_name, count(id) - count(distinct id) as violations
+from posting_versions
+union all select 'posting_versions', 'null_environment', count(*) from posting_versions where environment is null
+union all select 'posting_jobs', 'repeated_id', count(id) - count(distinct id) from posting_jobs
+union all select 'posting_jobs', 'repeated_url', count(url) - count(distinct url) from posting_jobs
+union all select 'posting_jobs', 'repeated_hash', count(hash) - count(distinct hash) from posting_jobs
+union all select 'posting_skills', 'repeated_pair', count(*) - count(distinct (job_id, skill)) from posting_skills
+          where job_id is not null and skill is not null
+union all select 'posting_skills', 'missing_job', count(*) from posting_skills k
+          where not exists (select 1 from posting_jobs j where j.id = k.job_id)
+union all select 'run_events', 'repeated_state', count(*) - count(distinct (run_id, state_seq)) from run_events
+          where run_id is not null and state_seq is not null
+union all select 'run_events', 'null_environment', count(*) from run_events where environment is null
+"""

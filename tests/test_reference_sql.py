@@ -16,6 +16,8 @@ CASES = [
     (market.top_skills_by_source_job, market.TOP_SKILLS_BY_SOURCE_SQL),
     (market.skill_source_matrix_job, market.SKILL_SOURCE_MATRIX_SQL),
     (market.skill_trend_matrix_job, market.SKILL_TREND_MATRIX_SQL),
+    (market.skill_demand_by_company_job, market.SKILL_DEMAND_BY_COMPANY_SQL),
+    (market.skills_asked_together_job, market.SKILLS_ASKED_TOGETHER_SQL),
     (market.source_facet_job, market.SOURCE_FACET_SQL),
     (market.skill_facet_job, market.SKILL_FACET_SQL),
     (market.posting_provenance_job, market.POSTING_PROVENANCE_SQL),
@@ -42,6 +44,7 @@ CASES = [
     (monitoring.first_n_per_batch_job, monitoring.FIRST_N_PER_BATCH_SQL),
     (monitoring.keyword_filter_job, monitoring.KEYWORD_FILTER_SQL),
     (monitoring.stale_skill_pairs_job, monitoring.STALE_SKILL_PAIRS_SQL),
+    (monitoring.store_integrity_job, monitoring.STORE_INTEGRITY_SQL),
     (boards.validate_feed_payloads_job, boards.VALIDATE_FEED_PAYLOADS_SQL),
     (boards.feed_quarantine_job, boards.FEED_QUARANTINE_SQL),
     (store_jobs.backfill_environment_job, store_jobs.BACKFILL_ENVIRONMENT_SQL),
