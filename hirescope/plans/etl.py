@@ -87,9 +87,9 @@ def raw_to_jobs(versions: DataFrame, jobs: DataFrame, lenient_dates: bool = Fals
     return JobBuild(new_jobs, null_titles)
 
 
-def build_jobs(store: Store) -> JobBuild:
+def build_jobs(store: Store, lenient_dates: bool = False) -> JobBuild:
     """Append the jobs ``raw_to_jobs`` accepts over the whole raw store; return what was appended."""
-    build = raw_to_jobs(store.read("posting_versions"), store.read("posting_jobs"))
+    build = raw_to_jobs(store.read("posting_versions"), store.read("posting_jobs"), lenient_dates)
     delta = build.new_jobs.checkpoint()
     store.append("posting_jobs", delta)
     return JobBuild(delta, build.null_titles)
@@ -103,10 +103,10 @@ def tag_jobs(store: Store, skill_terms: DataFrame, dictionary: str = "default")
     return delta
 
 
-def reprocess(store: Store, skill_terms: DataFrame) -> DataFrame:
+def reprocess(store: Store, skill_terms: DataFrame, lenient_dates: bool = False) -> DataFrame:
     """Full pass: jobs from every stored raw version, then tags for every job lacking pairs.
     One row of counts; a second pass returns zeros."""
-    jobs = build_jobs(store).new_jobs
+    jobs = build_jobs(store, lenient_dates).new_jobs
     pairs = tag_jobs(store, skill_terms)
     spark = store.spark
     return spark.range(1).select(jobs.select(F.count(F.lit(1))).scalar().cast("long").alias("inserted_jobs"),
@@ -181,10 +181,10 @@ def feed_load_raw(store: Store, lines: DataFrame, environment: str = "production
 
 
 def feed_etl_run(store: Store, lines: DataFrame, skill_terms: DataFrame, environment: str = "production",
-                 ingested_at=None) -> DataFrame:
+                 ingested_at=None, lenient_dates: bool = False) -> DataFrame:
     """Raw load, job dedup and skill tagging of a feed in one job: one row of inserted counts."""
     raw = feed_load_raw(store, lines, environment, ingested_at)
-    jobs = build_jobs(store).new_jobs
+    jobs = build_jobs(store, lenient_dates).new_jobs
     pairs = tag_jobs(store, skill_terms)
     counts = [d.select(F.count(F.lit(1))).scalar().cast("long") for d in (raw, jobs, pairs)]
     return store.spark.range(1).select(counts[0].alias("inserted_raw"), counts[1].alias("inserted_jobs"),

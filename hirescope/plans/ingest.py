@@ -78,13 +78,15 @@ def _run_state(batches: DataFrame, state_seq: int, status: Column, **more: Colum
 
 def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, environment: str = "production",
                   search: str | None = None, limit: int | None = 100, ingested_at=None,
-                  stop_after: str | None = None, normalizers: dict[str, Normalizer] | None = None) -> DataFrame:
+                  stop_after: str | None = None, normalizers: dict[str, Normalizer] | None = None,
+                  lenient_dates: bool = False) -> DataFrame:
     """Ingest every landed batch in landing order; one row per batch with its run's counts.
 
     Records a 'running' event per batch before the work and a final one after it (run ids above the
     stored ones, in batch order), so a killed ingest leaves runs that are still running.  On failure the
     runs are recorded as 'failed' with the error, then it is raised.  ``normalizers`` adds boards to the
     built-in ones; a batch of a board that has none is recorded as failed and the others go on.
+    ``lenient_dates`` also reads datetimes and epochs as posting dates.
     ``stop_after`` ('raw' or 'jobs') stops between writes, to exercise recovery.
     """
     batches = landed_batches(pages)
@@ -106,7 +108,7 @@ def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, enviro
                                      seq_col="pos")
         if stop_after == "raw":
             raise IngestInterrupted("stopped after the raw write")
-        new_jobs = build_jobs(store).new_jobs
+        new_jobs = build_jobs(store, lenient_dates).new_jobs
         if stop_after == "jobs":
             raise IngestInterrupted("stopped after the job write")
         new_pairs = tag_jobs(store, skill_terms)

@@ -51,6 +51,17 @@ def test_feed_load_takes_whole_objects_once(spark, scratch):
     assert etl.feed_load_raw(store, lines, "production", WHEN).count() == 0
 
 
+def test_lenient_dates_reach_the_job_store(spark, scratch):
+    """A made-up posting with a datetime gets a date on request only."""
+    line = '{"source": "sample", "url": "https://a.example/1", "title": "Baker", "posted_at": "2025-03-04T23:30:00Z"}'
+    lines = spark.createDataFrame([("f.jsonl", 1, line)], "file_name string, line_no long, line string")
+    terms = spark.createDataFrame([("default", "oven", "oven")], "dictionary string, skill string, term string")
+    for lenient, day in ((False, None), (True, dt.date(2025, 3, 4))):
+        store = Store.open(spark, f"{scratch}/dates-{lenient}")
+        etl.feed_etl_run(store, lines, terms, "production", WHEN, lenient_dates=lenient).collect()
+        assert [r.posted_at for r in store.read("posting_jobs").collect()] == [day]
+
+
 def test_reprocess_then_rerun_adds_nothing(spark, scratch):
     store = _store(spark, scratch, "reprocess")
     terms = read_table(spark, data_dir("sf0.01"), "skill_terms")
