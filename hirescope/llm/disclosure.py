@@ -27,6 +27,8 @@ KINDS = {
 }
 #: What stands in a text where a span was.
 MARKS = {kind: f"[{kind.upper()}]" for kind in (*KINDS, "term")}
+#: How many standard deviations an estimate must stay on the safe side: 95% of estimates do by chance.
+CONFIDENCE = 1.645
 EMPTY = "array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>"
 
 
@@ -76,36 +78,65 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(line), r"[^\p{L}]+")), "")
 
 
-def revealing_terms(docs: DataFrame, min_lines: int = 20, max_disclosure: float = 0.9) -> DataFrame:
+def blanked(text: Column, spans: Column) -> Column:
+    """A text with spaces in place of its spans, so that all else keeps its position."""
+    def step(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        blank = F.repeat(F.lit(" "), span["end"] - F.greatest(state["at"], span["start"]))
+        return F.struct(F.concat(state["out"], gap, blank).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
+
+    rest = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step,
+                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def least_share(part: Column, whole: Column) -> Column:
+    """The lower end of Wilson's interval for a share that was seen as ``part`` of ``whole``."""
+    square = CONFIDENCE ** 2
+    spread = CONFIDENCE * F.sqrt(part * (whole - part) / whole + square / 4)
+    return (part + square / 2 - spread) / (whole + square)
+
+
+def revealing_terms(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """(doc_id, terms) with the words of each document that give away one of its entities.
 
-    ``docs`` has doc_id, text and spans.  With n lines in the corpus, an entity in e of them, a word in t and
-    both in b, the word tells log(b n / (e t)) of the log(n / e) that the entity holds.  Words are judged only
-    where they stand with the entity in ``min_lines`` different lines, so copies of a text prove nothing.
+    ``docs`` has doc_id, text and spans.  With n lines in the corpus, an entity in e different lines, a word in t
+    and both in b, the word tells log(b n / (e t)) of the log(n / e) that the entity holds.  For b / t stands
+    the least share that so few lines leave likely, so entities in any number of lines are judged, and copies
+    of a line prove nothing.  Words inside an entity do not count as words of the line.
     """
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    entities = docs.where(F.size("spans") > 0).select("doc_id", "text", F.explode(
-        F.array_distinct(F.transform("spans", lambda span: span["value"]))).alias("entity"))
-    entity_lines = entities.select("entity", F.explode(F.filter(
-        F.split("text", "\n"), lambda line: F.contains(line, F.col("entity")))).alias("line"))
-    often = (entity_lines.groupBy("entity").agg(F.count("*").alias("entity_lines"),
-                                                F.count_distinct(F.xxhash64("line")).alias("different"))
-             .where(F.col("different") >= min_lines).select("entity", "entity_lines"))
-    together = (entity_lines.join(often, "entity").select("entity", "entity_lines", F.xxhash64("line").alias("id"),
-                                                          F.explode(words_of(F.col("line"))).alias("term"))
-                .where(~F.contains(F.lower("entity"), F.col("term")))
-                .groupBy("entity", "entity_lines", "term", "id").agg(F.count("*").alias("copies"))
-                .groupBy("entity", "entity_lines", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("different"))
-                .where(F.col("different") >= min_lines).checkpoint())
-    terms = lines.select(F.explode(words_of(F.col("line"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_lines"))
-    told = F.log(F.col("both") * F.col("n") / (F.col("entity_lines") * F.col("term_lines")))
-    revealing = (together.join(terms, "term").crossJoin(F.broadcast(lines.agg(F.count("*").alias("n"))))
-                 .where(told >= max_disclosure * F.log(F.col("n") / F.col("entity_lines"))).select("entity", "term"))
-    return (entities.select("doc_id", "entity").join(revealing, "entity").groupBy("doc_id")
-            .agg(F.sort_array(F.collect_set("term")).alias("terms")))
-
-
-def find_personal_data(docs: DataFrame, min_lines: int = 20, max_disclosure: float = 0.9) -> DataFrame:
+    held = docs.where(F.size("spans") > 0).withColumn("rest", blanked(F.col("text"), F.col("spans"))).checkpoint()
+    pairs = F.arrays_zip(F.split("text", "\n").alias("line"), F.split("rest", "\n").alias("rest"))
+
+    def values(spans: Column) -> Column:
+        return F.array_distinct(F.transform(spans, lambda span: span["value"]))
+
+    entity_lines = (held.select(F.explode(F.filter(pairs, lambda pair: pair["line"] != pair["rest"])).alias("pair"))
+                    .select("pair.*").distinct()
+                    .select(F.xxhash64("line").alias("id"), values(personal_spans(F.col("line"))).alias("entities"),
+                            F.array_except(words_of(F.col("rest")), words_of(F.array_join(values(personal_spans(F.col("line"))), " ")))
+                            .alias("words"), words_of(F.col("line")).alias("all_words")).checkpoint())
+    # Entities that stand in the same lines are judged as one, so a long list of addresses is not paired with all its words.
+    places = entity_lines.select("id", F.explode("entities").alias("entity"))
+    groups = places.groupBy("entity").agg(F.count("*").alias("entity_lines"), F.bit_xor("id").alias("group")).checkpoint()
+    together = (places.join(groups, "entity").select("group", "entity_lines", "id").distinct()
+                .join(entity_lines.select("id", "words"), "id").select("group", "entity_lines", F.explode("words").alias("term"))
+                .groupBy("group", "entity_lines", "term").agg(F.count("*").alias("both")))
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    inside = entity_lines.select(F.explode(F.array_except("all_words", "words")).alias("term"), F.lit(-1).alias("lines"))
+    terms = (lines.select(F.explode(words_of(F.col("line"))).alias("term"), F.lit(1).alias("lines")).union(inside)
+             .groupBy("term").agg(F.sum("lines").alias("term_lines")))
+    size = docs.agg(F.sum(F.size(F.split("text", "\n"))).alias("n"))
+    holds = F.log(F.col("n") / F.col("entity_lines"))
+    told = holds + F.log(least_share(F.col("both"), F.col("term_lines")))
+    revealing = (together.join(terms, "term").crossJoin(F.broadcast(size)).where(told >= max_disclosure * holds)
+                 .select("group", "term").checkpoint())
+    own = held.select("doc_id", F.explode(values(F.col("spans"))).alias("entity")).join(groups, "entity").select("doc_id", "group")
+    return (held.select("doc_id", F.explode(words_of(F.col("rest"))).alias("term")).join(revealing, "term")
+            .join(own, ["doc_id", "group"], "left_semi").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+
+
+def find_personal_data(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Spans of personal data, and of words that reveal it, in every text.
 
     ``docs`` has doc_id, text and any columns of other names than spans and terms, which are added: start, end,
@@ -114,10 +145,11 @@ def find_personal_data(docs: DataFrame, min_lines: int = 20, max_disclosure: flo
     """
     checkpoint_root(docs.sparkSession)
     marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), personal_spans(F.col("text")).alias("spans"))
-    near, rest = with_spans(docs, revealing_terms(marked, min_lines, max_disclosure).checkpoint())
+    near, rest = with_spans(docs, revealing_terms(marked, max_disclosure).checkpoint())
     quoted = F.array_join(F.transform("terms", lambda term: F.concat(F.lit(r"\Q"), term, F.lit(r"\E"))), "|")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), quoted, F.lit(r")(?!\p{L})"))
-    terms = spans_of(F.coalesce("text", F.lit("")), "term", F.coalesce(pattern, F.lit("(?!)")))
+    text = F.coalesce("text", F.lit(""))
+    terms = spans_of(blanked(text, personal_spans(text)), "term", F.coalesce(pattern, F.lit("(?!)")))
     every = near.withColumn("terms", terms).unionByName(rest.withColumn("terms", F.array().cast(EMPTY)))
     return every.withColumn("spans", personal_spans(F.col("text")))
 

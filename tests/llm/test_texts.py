@@ -152,6 +152,14 @@ def test_words_that_reveal_an_address_go(spark):
     assert found[60].text == texts[60]
 
 
+def test_words_reveal_an_address_of_few_lines(spark):
+    """A made-up name stands with its address in three lines; a copied line proves nothing."""
+    texts = [f"{WORDS[i]} Zorro has z@m.example" for i in range(3)] + ["Once o@m.example"] * 30 + ["\n".join(["bar lo mit has"] * 5000)]
+    found = rows(disclosure.sanitise(table(spark, texts)))
+    assert [found[i].text for i in range(3)] == [f"{WORDS[i]} [TERM] has [EMAIL]" for i in range(3)]
+    assert found[3].text == "Once [EMAIL]" and found[33].text == texts[33]
+
+
 def test_mix_meets_the_targets(spark):
     docs = table(spark, [prose(i, 50) for i in range(600)])
     names = {"source": {"big": 0.3, "(none)": 0.7}, "lang": {"en": 0.5, "(none)": 0.5}, "topic": {"general": 1.0}}
