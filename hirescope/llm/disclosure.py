@@ -114,8 +114,7 @@ def revealing_terms(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     entity_lines = (held.select(F.explode(F.filter(pairs, lambda pair: pair["line"] != pair["rest"])).alias("pair"))
                     .select("pair.*").distinct()
                     .select(F.xxhash64("line").alias("id"), values(personal_spans(F.col("line"))).alias("entities"),
-                            F.array_except(words_of(F.col("rest")), words_of(F.array_join(values(personal_spans(F.col("line"))), " ")))
-                            .alias("words"), words_of(F.col("line")).alias("all_words")).checkpoint())
+                            words_of(F.col("rest")).alias("words"), words_of(F.col("line")).alias("all_words")).checkpoint())
     # Entities that stand in the same lines are judged as one, so a long list of addresses is not paired with all its words.
     places = entity_lines.select("id", F.explode("entities").alias("entity"))
     groups = places.groupBy("entity").agg(F.count("*").alias("entity_lines"), F.bit_xor("id").alias("group")).checkpoint()

@@ -160,6 +160,13 @@ def test_words_reveal_an_address_of_few_lines(spark):
     assert found[3].text == "Once [EMAIL]" and found[33].text == texts[33]
 
 
+def test_words_that_look_like_the_address_go(spark):
+    """A made-up name that its address is built from."""
+    texts = [f"{w} Jane Doe, jane.doe@x.example" for w in WORDS[:4]] + ["\n".join(["bar lo mit has"] * 5000)]
+    found = rows(disclosure.sanitise(table(spark, texts)))
+    assert [found[i].text for i in range(4)] == [f"{w} [TERM] [TERM], [EMAIL]" for w in WORDS[:4]]
+
+
 def test_mix_meets_the_targets(spark):
     docs = table(spark, [prose(i, 50) for i in range(600)])
     names = {"source": {"big": 0.3, "(none)": 0.7}, "lang": {"en": 0.5, "(none)": 0.5}, "topic": {"general": 1.0}}
