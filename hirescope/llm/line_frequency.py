@@ -7,20 +7,14 @@ document that consists mostly of such lines is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hirescope.llm.carried import packed, unpacked
-from hirescope.llm.rolling import BYTE_VALUES, prefix_sums, range_hashes
 
 MIN_WORDS = 50
-#: Bytes of a text that identify it together with its near-copies; see ``text_identity``.
-IDENTITY_BYTES = 32
 
 
 def text_shape(text: str | None) -> tuple[int, int, int, int, int]:
@@ -54,20 +48,6 @@ def shape(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_shape(text) for text in texts], columns=SHAPE.names)
 
 
-def text_identity(text: str | None) -> int:
-    """A number that nearly all near-copies of a text share: the least hash of its 32-byte windows."""
-    data = np.frombuffer((text or "").encode().ljust(IDENTITY_BYTES), np.uint8)
-    starts = np.arange(len(data) - IDENTITY_BYTES + 1)
-    hashes = range_hashes(prefix_sums(BYTE_VALUES[data]), starts, starts + IDENTITY_BYTES)
-    return int(hashes.min().astype(np.int64))
-
-
-@F.pandas_udf(LongType())
-def identity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([text_identity(text) for text in texts], dtype="int64")
-
-
 def normalised(line: Column) -> Column:
     """A line in lower case, with each run of white space as one space and none at the ends."""
     return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
@@ -83,11 +63,12 @@ def hashed_lines(text: Column) -> Column:
 def frequent_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     """(host, line) of the normalised lines that stand in at least ``min_documents`` documents of a host.
 
-    Copies and near-copies of a document count once, else any text copied often would look like a template.
+    Copies of a document count once, else any text copied often would look like a template.  Documents are copies
+    if all their normalised lines agree; one line of its own makes a document another one, however much is shared.
     """
-    hashes = F.array_distinct(hashed_lines(F.col("text")).getField("line"))
-    marked = docs.select("host", identity("text").alias("document"), hashes.alias("lines"))  # before lines multiply the rows
-    each = marked.select("host", "document", F.explode("lines").alias("line"))
+    hashes = F.array_sort(F.array_distinct(hashed_lines(F.col("text")).getField("line")))
+    marked = docs.select("host", hashes.alias("lines"))
+    each = marked.select("host", F.xxhash64("lines").alias("document"), F.explode("lines").alias("line"))
     return (each.distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
             .where(F.col("documents") >= min_documents).select("host", "line"))
 

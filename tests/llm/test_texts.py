@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirescope.llm import (bpe, disclosure, line_frequency, main_text, metric_tree, near_copies, raking, repeated_bytes,
-                           repeated_words, token_counts)
+from hirescope.llm import (bpe, disclosure, line_frequency, main_text, metric_tree, near_copies, queries, raking,
+                           repeated_bytes, repeated_words, token_counts)
 
 # Made-up words, so that texts share some passages and no others.
 WORDS = ["bar", "bér", "lo", "mit", "ra", "so", "ta", "une", "vo", "wir", "Zug", "42", "x-y", "naïve", "..."]
@@ -131,6 +131,12 @@ def test_template_lines_reject_depleted_documents(spark):
     assert line_frequency.text_shape("a b c\na b c\n\n#x| a b") == (9, 11, 2, 1, 6)
 
 
+def test_documents_of_one_template_are_counted_apart(spark):
+    template = "\n".join(prose(300 + i, 60) for i in range(10))
+    docs = table(spark, [f"{template}\n{prose(400 + i, 30)}" for i in range(25)]).withColumn("source", F.lit("host"))
+    assert all(len(r.template_lines) == 10 and not r.kept for r in rows(line_frequency.check_quality(docs)).values())
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b@c.example, ip 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 and +49 (30) 123-4567."
