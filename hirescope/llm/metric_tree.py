@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE, FAN_OUT = 2_000, 8
@@ -87,6 +87,11 @@ def search(tree: Page, ids: np.ndarray, own: int, query: np.ndarray, k: int, len
     return [(-score, found) for score, found in best]
 
 
+def finite(vector: str) -> Column:
+    """Whether a vector has neither null nor NaN nor infinite components; null for a null vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` items with the largest inner product for every query.
 
@@ -97,8 +102,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
     each tree in a task of its own.  Scores are exact while they are whole numbers below 2**53.
     """
     def usable(table: DataFrame) -> DataFrame:
-        finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-        return table.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(finite)
+        return table.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(finite("vector"))
 
     items, asked = usable(vectors), usable(queries)
     trees = max(1, -(-items.count() // TREE_ROWS))

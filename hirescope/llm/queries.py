@@ -82,7 +82,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector."""
-    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.transform(
+    embeddings = read_table(spark, tables_dir, "embeddings").where(metric_tree.finite("embedding"))  # floor hides NaN and infinity
+    vectors = embeddings.select("vec_id", F.transform(
         "embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"))
     best = metric_tree.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
     return best.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

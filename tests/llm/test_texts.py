@@ -211,6 +211,14 @@ def test_largest_products_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_vectors_that_are_not_finite_take_no_part(spark, scratch):
+    odd = [float("nan"), float("inf"), float("-inf"), None]
+    vectors = [(i, [1.0, i / 256]) for i in range(8)] + [(10 + i, [x, 1.0]) for i, x in enumerate(odd)] + [(50, [float("inf"), 1.0])]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = queries.nearest_vectors(spark, scratch).collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(0, i, i, 256 * 256) for i in range(1, 6)]
+
+
 def test_empty_tables(spark):
     none, word, byte = table(spark).limit(0), tokenizer_json("word_bpe_49k.json"), tokenizer_json("byte_bpe_50k.json")
     vectors = spark.createDataFrame([], "vec_id long, vector array<double>")
