@@ -26,9 +26,14 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "time tt u var wbr br".split())
 #: Elements that set the place of the blocks inside them.
 PARTS = set("article main nav header footer aside form section div ul ol table dialog".split())
-OUTSIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|side|footer|header|comments?|"
+#: Whole names of classes, ids and roles.  Names like no-sidebar or entry-header say nothing about what is inside.
+OUTSIDE = re.compile(r"(?<!\S)(?:(?:site[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|footer|header|comments?|"
                      r"replies|respond|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
-                     r"breadcrumbs?|widget|pagination)(?:$|[\s_-])", re.I)
+                     r"breadcrumbs?|widget|pagination)|(?:ad|nav|menu|comment|cookie|consent|newsletter|share|social|related|widget)s?"
+                     r"[_-](?:area|banner|bar|body|box|buttons?|consent|form|icons?|items?|links?|list|menu|notice|popup|posts?|"
+                     r"signup))(?!\S)", re.I)
+#: Elements that are never around the main text of a page.
+ASIDE = ("nav", "aside", "footer", "dialog")
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Made-up blocks typical of web pages. Columns: place (1 in an article, -1 in a menu, notice or the like, 0
@@ -113,11 +118,10 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             if name in PARTS:
                 outer = open_parts[-1][1] if open_parts else 0
                 hints = " ".join("".join(found) for found in ROLE.findall(token[3]))
-                if name in ("nav", "aside", "form", "dialog") or name == "footer" or name == "header" and outer != 1 or (
-                        OUTSIDE.search(hints)):
+                if name in ASIDE or name == "form" or name == "header" and outer != 1 or OUTSIDE.search(hints):
                     outer = -1
-                elif name in ("article", "main") and outer == 0:
-                    outer = 1
+                elif name in ("article", "main") and not any(part in (*ASIDE, "article") for part, _ in open_parts):
+                    outer = 1  # whatever the wrappers around it are called; an article inside another is a comment or a teaser
                 open_parts.append((name, outer))
             elif name[0] == "/" and any(part == name[1:] for part, _ in open_parts):
                 while open_parts.pop()[0] != name[1:]:

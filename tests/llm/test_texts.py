@@ -197,6 +197,15 @@ def test_main_text_of_pages():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_main_text():
+    said = "Ten words of main text stand in this one block."
+    for names in ('class="site-content right-sidebar"', 'class="layout no-sidebar"', 'id="side-effects"', 'class="widget"'):
+        assert main_text.main_text(f"<div {names}><article><h1>Fish</h1><p>{said}</article></div>") == f"Fish\n{said}"
+    page = f'<article><div class="entry-header"><h1>Fish</h1></div><section id="side-effects"><p>{said}</section></article>'
+    assert main_text.main_text(page) == f"Fish\n{said}"
+    assert main_text.main_text(f'<section id="comments"><article class="comment-body"><p>{said}</article></section>') == ""
+
+
 def test_largest_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "TREE_ROWS", 150)
     monkeypatch.setattr(metric_tree, "QUERY_ROWS", 20)
