@@ -188,6 +188,15 @@ def test_mix_meets_the_targets(spark):
     assert drawn.columns == docs.columns and drawn.count() == pytest.approx(total / 50, rel=0.15)
 
 
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    docs = table(spark, [prose(i, 50) for i in range(600)])
+    tiny = spark.createDataFrame([(900, "two words", "xx", "tiny", "kept")], docs.schema)
+    for part in (docs, docs.union(tiny)):
+        mixed = raking.mix(part, size=0.6)
+        drawn, total = mixed.agg(F.sum(F.col("tokens") * F.col("probability")), F.sum("tokens")).first()
+        assert drawn / total == pytest.approx(0.6, abs=0.005)
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice"><p>We use cookies on this site.</p></div><article><h1>Fish &amp; chips</h1><p>Short.
