@@ -99,7 +99,7 @@ def flattened_targets(cells: DataFrame, power: float) -> DataFrame:
     return sums.join(totals, "marginal").select("marginal", "value", (F.col("mass") / F.col("total")).alias("share"))
 
 
-def mix(docs: DataFrame, power: float = 0.95, targets: DataFrame | None = None, size: float = 0.6, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, power: float = 0.5, targets: DataFrame | None = None, size: float = 0.6, seed: int = 7) -> DataFrame:
     """Documents with their sampling probability and whether they are drawn.
 
     Returns doc_id, text, source, lang, topic, tokens (words, at least 1), probability, drawn, and the other

@@ -197,6 +197,13 @@ def test_a_tiny_source_does_not_shrink_the_mix(spark):
         assert drawn / total == pytest.approx(0.6, abs=0.005)
 
 
+def test_default_mix_flattens_the_shares(spark):
+    docs = table(spark, [prose(i, 50) for i in range(600)]).withColumn("source", F.when(F.col("doc_id") % 5 > 0, "big").otherwise("small"))
+    mixed = raking.mix(docs).groupBy("source").agg(F.sum(F.col("tokens") * F.col("probability")).alias("n"))
+    drawn = {r.source: r.n for r in mixed.collect()}
+    assert drawn["big"] / sum(drawn.values()) < 0.7  # of 0.8
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice"><p>We use cookies on this site.</p></div><article><h1>Fish &amp; chips</h1><p>Short.
