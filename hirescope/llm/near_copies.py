@@ -97,6 +97,14 @@ def near_copies(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2)
 
 
 def keep_one_per_group(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without their near-copies: of each group the document with the smallest doc_id stays."""
-    kept = near_copies(docs, words_per_shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The documents without their near-copies: of each group the document with the smallest doc_id stays.
+
+    Documents with a null doc_id come after all others, so one of them stays only where its group has no doc_id.
+    """
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"), "text")
+    kept = near_copies(named, words_per_shingle, max_bits).where("doc_id = component_id").select(
+        F.col("doc_id").alias("kept_id")).distinct().checkpoint()
+    nameless = docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"])
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").unionByName(
+        nameless.join(kept, stand_in == kept["kept_id"], "left_semi"))

@@ -92,6 +92,14 @@ def test_near_copies_equal_brute_force(spark):
     assert kept.columns == table(spark).columns and kept.count() == len(set(group.values()))
 
 
+def test_documents_without_an_id_stay_once(spark):
+    texts = {"with an id": prose(50, 200), "alone": prose(51, 200), "twice": prose(52, 200)}
+    ids = [(1, "with an id"), (None, "with an id"), (None, "alone"), (None, "twice"), (None, "twice")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in ids], "doc_id long, text string, name string")
+    kept = near_copies.keep_one_per_group(docs).select("doc_id", "name").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "with an id"), (None, "alone"), (None, "twice")]
+
+
 def tokenizer_json(name):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
