@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import (bpe, disclosure, line_frequency, main_text, metric_tree, near_copies, raking, repeated_bytes,
-                           repeated_words, token_counts)
+from hirescope.llm import (bpe, disclosure, hard_negatives, line_frequency, main_text, metric_tree, near_copies, raking,
+                           repeated_bytes, repeated_words, shards, source_divergence, token_counts)
 from hirescope.sources.tables import read_table
 
 
@@ -87,3 +87,31 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"))
     best = metric_tree.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
     return best.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector, by inner products of components rounded down to 1/256.
+
+    ``embeddings`` has vec_id, label and embedding; vectors that are null or hold null, NaN or infinity take no part.
+    """
+    rows = embeddings.where(metric_tree.finite("embedding")).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document in a random order over 40 shards, with its size and checksum.
+
+    All shards have the same number of documents, give or take one (the law 'rows').
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shards.deal_into_shards(docs, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
