@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import posted_date
 from hirescope.functions.hashing import fingerprint
 from hirescope.functions.skills import load_dictionary
+from hirescope.operators import dedup
 from hirescope.operators import versions as V
-from hirescope.operators.dedup import accept_in_order
 from hirescope.operators.tagging import tag_skills
 from hirescope.plans.etl import raw_to_jobs, rebuild_raw_store
 from hirescope.sources.tables import read_table
@@ -95,21 +97,35 @@ def test_rebuild_raw_store_equals_sequential_load(spark, scale):
     assert got == sorted(want)
 
 
-def test_two_key_dedup_chains_and_ties(spark):
-    # Made-up key graphs: (u1,h1),(u1,h2),(u2,h2) keeps rows 1 and 3, as does (u1,h1),(u2,h1),(u2,h2);
-    # a long chain needs one round per link and still ends exactly.
+def _accepted_one_by_one(rows):
+    urls, keys, out = set(), set(), []
+    for i, url, key in sorted(rows):
+        if url not in urls and key not in keys:
+            urls.add(url)
+            keys.add(key)
+            out.append(i)
+    return out
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 0])
+def test_two_key_dedup_equals_one_row_at_a_time(spark, monkeypatch, task_rows):
+    # Made-up rows: short and long chains, keys that a third of all rows share, and random ones.
+    monkeypatch.setattr(dedup, "TASK_ROWS", task_rows)
+    draw = random.Random(task_rows)
     cases = [
         [(1, "u1", "h1"), (2, "u1", "h2"), (3, "u2", "h2")],
         [(1, "u1", "h1"), (2, "u2", "h1"), (3, "u2", "h2")],
-        [(i, f"u{(i + 1) // 2}", f"h{i // 2}") for i in range(1, 30)],
+        [(i, f"u{(i + 1) // 2}", f"h{i // 2}") for i in range(1, 10_000 if task_rows else 14)],
+        [(i, draw.choice(["hot", f"u{draw.randrange(90)}"]), draw.choice([f"h{draw.randrange(150)}", f"h{i}"]))
+         for i in range(300)],
     ]
     for rows in cases:
-        df = spark.createDataFrame(rows, "id long, url string, fp string")
-        got = sorted(r.id for r in accept_in_order(df).collect())
-        urls, fps, want = set(), set(), []
-        for i, u, h in rows:
-            if u not in urls and h not in fps:
-                urls.add(u)
-                fps.add(h)
-                want.append(i)
-        assert got == want
+        df = spark.createDataFrame(rows, "id long, url string, fp string").repartition(3)
+        assert sorted(r.id for r in dedup.accept_in_order(df).collect()) == _accepted_one_by_one(rows)
+
+
+def test_stored_jobs_claim_their_keys_first(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")], "id long, url string, fp string")
+    stored = spark.createDataFrame([("a", None), (None, "z")], "url string, fp string")
+    assert [r.id for r in dedup.accept_in_order(rows, stored.select("url"), stored.select("fp")).collect()] == [2]
+    assert not dedup.accept_in_order(rows.limit(0)).collect()
