@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD_CHAR = r"[\p{L}\p{N}_]"
-_WORD_RUN = r"[\p{L}\p{N}_]+"
+WORD_RUN = r"[\p{L}\p{N}_]+"
 _NON_WORD = r"[^\p{L}\p{N}_]"
 
 
@@ -89,20 +89,22 @@ def term_shapes(terms: DataFrame) -> DataFrame:
         F.regexp_extract(term, f"^{_NON_WORD}*", 0).alias("prefix"),
         core.alias("core"),
         F.regexp_extract(term, f"{_NON_WORD}*$", 0).alias("suffix"),
-        F.size(F.regexp_extract_all(core, F.lit(_WORD_RUN), 0)).alias("words"))
+        F.size(F.regexp_extract_all(core, F.lit(WORD_RUN), 0)).alias("words"))
 
 
 def word_runs(text: Column) -> tuple[Column, Column]:
     """(words, separators) of lower(text): its maximal runs of word characters, and the
     len(words) + 1 runs between them (the first before the first word, the last after the last)."""
     lowered = F.lower(text)
-    return F.regexp_extract_all(lowered, F.lit(_WORD_RUN), 0), F.split(lowered, _WORD_RUN, -1)
+    return F.regexp_extract_all(lowered, F.lit(WORD_RUN), 0), F.split(lowered, WORD_RUN, -1)
 
 
-def word_grams(words: Column, seps: Column, max_words: int) -> Column:
+def word_grams(words: Column, seps: Column, max_words: int, first_words: list[str] | None = None) -> Column:
     """array<struct<gram, before, after, at_start, at_end>>: every run of 1..max_words consecutive
     words with its inner separators, and the separator runs around it.
 
+    ``first_words`` leaves out the runs that start with any other word.
+
     ``words`` and ``seps`` come from ``word_runs``; pass them as columns of an earlier projection
     so the lambda indexes arrays instead of re-reading the text.
     """
@@ -118,7 +120,11 @@ def word_grams(words: Column, seps: Column, max_words: int) -> Column:
                             (k + m == n).alias("at_end"))
         return gram_at
 
-    per_width = [F.when(n >= m, F.transform(F.sequence(F.lit(0), n - m), grams_of_width(m)))
+    def starts(m: int) -> Column:
+        places = F.sequence(F.lit(0), n - m)
+        return places if first_words is None else F.filter(places, lambda k: F.get(words, k).isin(first_words))
+
+    per_width = [F.when(n >= m, F.transform(starts(m), grams_of_width(m)))
                  for m in range(1, max_words + 1)]
     return F.flatten(F.array(*[F.coalesce(g, F.array().cast(
         "array<struct<gram:string,before:string,after:string,at_start:boolean,at_end:boolean>>"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import (compile_terms, dictionary_terms, named_skills, symbols_fit, term_shapes,
+from hirescope.functions.skills import (WORD_RUN, compile_terms, dictionary_terms, named_skills, symbols_fit, term_shapes,
                                         word_grams, word_runs)
 
 
@@ -29,6 +29,10 @@ def tag_skills(jobs: DataFrame, skill_terms: DataFrame, dictionary: str = "defau
     return tagged.filter(F.col("job_id").isNotNull()).dropDuplicates(["job_id", "skill"])
 
 
+#: First words of a dictionary that the plan may hold; beyond that, every run of words meets the terms.
+MAX_FIRST_WORDS = 2_000
+
+
 def _tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     shapes = term_shapes(terms)
     worded = shapes.filter(F.col("core") != "")
@@ -37,9 +41,11 @@ def _tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     max_words = worded.agg(F.max("words")).first()[0] or 0
     parts = []
     if max_words:
+        first = [r[0] for r in worded.select(F.regexp_extract("core", WORD_RUN, 0)).distinct().limit(MAX_FIRST_WORDS + 1).collect()]
         words, seps = word_runs(F.col("description"))
         runs = jobs.select(F.col("id").alias("job_id"), words.alias("words"), seps.alias("seps"))
-        grams = runs.select("job_id", F.explode(word_grams(F.col("words"), F.col("seps"), max_words)).alias("g")) \
+        grams = runs.select("job_id", F.explode(word_grams(
+            F.col("words"), F.col("seps"), max_words, first if len(first) <= MAX_FIRST_WORDS else None)).alias("g")) \
             .select("job_id", "g.*")
         hits = grams.join(worded, grams["gram"] == worded["core"], "inner").filter(
             symbols_fit(F.col("prefix"), F.col("suffix"), F.col("before"), F.col("after"), F.col("at_start"),

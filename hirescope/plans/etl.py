@@ -3,7 +3,8 @@
 Writes always go raw versions -> jobs -> skill pairs, each delta materialized (checkpointed)
 before it is appended because its anti-join reads the table it is appended to.  Every step is
 an insert-if-absent set difference, so rerunning a job, or resuming one that stopped between
-writes, appends nothing twice.
+writes, appends nothing twice.  Steps work on rows that are new since their last run (see ``Store``):
+what a step has decided about a version or job stays decided, because stores only grow.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.dates import bucket_6h, posted_date, utc_date
 from hirescope.functions.hashing import fingerprint, version_hash_of, version_hash_of_object
 from hirescope.functions.ordering import ordered_ids
+from hirescope.functions.skills import dictionary_terms
 from hirescope.functions.strict_json import one_json
 from hirescope.functions.text import non_blank
 from hirescope.operators.dedup import accept_in_order, first_versions
@@ -30,10 +32,18 @@ JOB_COLUMNS = ("id", "title", "company", "location", "url", "posted_at", "descri
 
 
 def stored_version_keys(versions: DataFrame) -> DataFrame:
-    """(hash, url) of stored versions; the hash is the stored content_hash, or the version hash
+    """(id, hash, url) of stored versions; the hash is the stored content_hash, or the version hash
     of the row's fields where none was stored."""
-    cols = ("source", "external_id", "url", "title", "company", "location", "description", "posted_at", "content_hash")
-    return versions.select(*cols).select(F.coalesce("content_hash", version_hash_of()).alias("hash"), "url")
+    cols = ("id", "source", "external_id", "url", "title", "company", "location", "description", "posted_at", "content_hash")
+    return versions.select(*cols).select("id", F.coalesce("content_hash", version_hash_of()).alias("hash"), "url")
+
+
+def version_keys(store: Store) -> DataFrame:
+    """``stored_version_keys`` of the whole store, computed once for each version."""
+    versions, newest = store.unseen("posting_versions", "version_keys")
+    store.append("version_keys", stored_version_keys(versions))
+    store.note("version_keys", newest)
+    return store.read("version_keys")
 
 
 def next_ingest_slot(versions: DataFrame) -> Column:
@@ -88,18 +98,30 @@ def raw_to_jobs(versions: DataFrame, jobs: DataFrame, lenient_dates: bool = Fals
 
 
 def build_jobs(store: Store, lenient_dates: bool = False) -> JobBuild:
-    """Append the jobs ``raw_to_jobs`` accepts over the whole raw store; return what was appended."""
-    build = raw_to_jobs(store.read("posting_versions"), store.read("posting_jobs"), lenient_dates)
+    """Append the jobs ``raw_to_jobs`` accepts over the whole raw store; return what was appended.
+
+    A version that was turned down before is not looked at again, since jobs keep their keys.
+    """
+    versions, newest = store.unseen("posting_versions", "jobs")
+    build = raw_to_jobs(versions, store.read("posting_jobs"), lenient_dates)
     delta = build.new_jobs.checkpoint()
     store.append("posting_jobs", delta)
+    store.note("jobs", newest)
     return JobBuild(delta, build.null_titles)
 
 
 def tag_jobs(store: Store, skill_terms: DataFrame, dictionary: str = "default") -> DataFrame:
-    """Append the dictionary's skill pairs not yet stored, over every job; return them."""
-    delta = new_skill_pairs(store.read("posting_jobs"), store.read("posting_skills"), skill_terms,
-                            dictionary).checkpoint()
+    """Append the dictionary's skill pairs not yet stored, over every job; return them.
+
+    Jobs tagged before are tagged again only when the terms of the dictionary have changed.
+    """
+    terms = dictionary_terms(skill_terms, dictionary)
+    version = terms.agg(F.sum(F.xxhash64("skill", "term").cast("decimal(38,0)"))).first()[0]
+    step = f"skills of {dictionary} {version}"
+    jobs, newest = store.unseen("posting_jobs", step)
+    delta = new_skill_pairs(jobs, store.read("posting_skills"), skill_terms, dictionary).checkpoint()
     store.append("posting_skills", delta)
+    store.note(step, newest)
     return delta
 
 
@@ -125,22 +147,31 @@ def raw_rows(payloads: DataFrame, environment: str, ingested_at: Column) -> Data
                         F.lit(None).cast(f.dataType).alias(f.name) for f in POSTING_VERSIONS.fields])
 
 
+#: Payloads of a load whose hashes may be sent to every task: 64 characters each, so some 50 MB.
+SMALL_LOAD = 500_000
+
+
 def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[str], ingested_at=None,
-                      seq_col: str | None = None) -> DataFrame:
+                      seq_col: str | None = None, keys: DataFrame | None = None) -> DataFrame:
     """The payloads an insert-if-absent load in ``order_cols`` order would store on top of
     ``stored``, with new ``id`` (following the order, above every stored id), ``seq`` and
     ``ingested_at``; materialized.
 
     ``payloads`` carries the payload columns, ``hash`` (its own content hash, or null to use the
     version hash) and ``payload_json``.  ``seq`` is ``seq_col`` when given (the payload's position
-    in its run), else the position in this load.
+    in its run), else the position in this load.  ``keys`` are the ``stored_version_keys``, if at hand.
     """
     start = next_id_after(stored)
     when = _time_value(ingested_at, stored)
-    hashed = payloads.withColumn("hash", F.coalesce(F.col("hash"), version_hash_of()))
+    hashed = payloads.withColumn("hash", F.coalesce(F.col("hash"), version_hash_of())).checkpoint()
+    # Of the stored keys, only those that the load has too are compared; a small load finds them without a shuffle.
+    hashes = hashed.select("hash")
+    if hashed.count() <= SMALL_LOAD:
+        hashes = F.broadcast(hashes)
+    known = (stored_version_keys(stored) if keys is None else keys).select("hash", "url").join(hashes, "hash", "left_semi")
     # The load order as one comparable key: group minima over it need no global sort.
     ordered = hashed.withColumn("ord", F.struct(*order_cols))
-    kept = first_versions(ordered, stored_version_keys(stored), order="ord")
+    kept = first_versions(ordered, known.checkpoint(), order="ord")
     inserted = ordered_ids(kept.drop("ord"), order_cols, "id", start=start)
     seq = F.col(seq_col).cast("long") if seq_col else F.col("id") - start
     return inserted.withColumn("seq", seq).withColumn("ingested_at", when).checkpoint()
@@ -150,7 +181,8 @@ def load_new_versions(store: Store, payloads: DataFrame, order_cols: list[str],
                       ingested_at=None, seq_col: str | None = None) -> DataFrame:
     """Insert-if-absent load of payloads into the raw store (see ``plan_new_versions``);
     returns the inserted payload rows with their new ``id``."""
-    inserted = plan_new_versions(store.read("posting_versions"), payloads, order_cols, ingested_at, seq_col)
+    keys = version_keys(store)
+    inserted = plan_new_versions(store.read("posting_versions"), payloads, order_cols, ingested_at, seq_col, keys)
     store.append("posting_versions", raw_rows(inserted, environment, F.col("ingested_at")))
     return inserted
 

@@ -7,25 +7,25 @@ the two-key job rule accepts a raw row iff no lower-id row claimed its keys, and
 difference.  So one set-based pass over every pending batch, with ids that follow batch order,
 ends in exactly the stores that batch-by-batch runs would leave, and each batch's counts are
 recovered by attributing every inserted row to the batch that produced it (backlog found by the
-job and tag passes goes to the first batch, whose run would have picked it up).  This keeps the
+job and tag passes goes to the first batch of a known board, whose run would have picked it up).  This keeps the
 work parallel however many batches are pending.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.ordering import ordered_ids
-from hirescope.plans.etl import build_jobs, load_new_versions, tag_jobs
+from hirescope.plans.etl import build_jobs, feed_payload_rows, load_new_versions, tag_jobs
 from hirescope.sources.landed import NORMALIZERS, Normalizer, canonical, missing_keys
 from hirescope.sources.store import Store
 from hirescope.sources.tables import unique_pages
 
 
-
 class IngestInterrupted(RuntimeError):
     """Raised when an ingest is deliberately stopped between two writes."""
 
@@ -82,72 +82,134 @@ def ingest_landed(store: Store, pages: DataFrame, skill_terms: DataFrame, enviro
                   lenient_dates: bool = False) -> DataFrame:
     """Ingest every landed batch in landing order; one row per batch with its run's counts.
 
-    Records a 'running' event per batch before the work and a final one after it (run ids above the
-    stored ones, in batch order), so a killed ingest leaves runs that are still running.  On failure the
-    runs are recorded as 'failed' with the error, then it is raised.  ``normalizers`` adds boards to the
-    built-in ones; a batch of a board that has none is recorded as failed and the others go on.
-    ``lenient_dates`` also reads datetimes and epochs as posting dates.
+    ``normalizers`` adds boards to the built-in ones; see ``ingest_batches`` for the runs and the other parameters.
+    """
+    registry = NORMALIZERS | (normalizers or {})
+
+    def payloads() -> DataFrame:
+        return landed_payloads(pages, search, limit, registry).withColumn("payload_json", _payload_json()) \
+            .withColumnRenamed("content_hash", "hash")
+
+    found = ingest_batches(store, landed_batches(pages), payloads, ["page", "item_pos"], list(registry), skill_terms,
+                           environment, search, limit, ingested_at, stop_after, lenient_dates)
+    return found.drop("error")
+
+
+#: Takes a board's feed payloads and returns them in canonical form.
+FeedReader = Callable[[DataFrame], DataFrame]
+
+
+def ingest_feed_boards(store: Store, lines: DataFrame, skill_terms: DataFrame, boards: dict[str, FeedReader | None],
+                       environment: str = "production", ingested_at=None, only: str | None = None) -> DataFrame:
+    """Ingest feed lines board by board, in the order of the boards' names; one row per board with its run's counts.
+
+    ``boards`` adds boards to the built-in ones, each with a function that brings its payloads into canonical form, or
+    None where they already are.  The run of any other board fails and stores nothing.  ``only`` ingests the lines
+    of one board, and raises ValueError after recording the failed run if nobody knows that board.
+    """
+    rows = feed_payload_rows(lines)
+    if only is not None:
+        rows = rows.where(F.col("source") == only)
+    batches = ordered_ids(rows.select("source").distinct(), ["source"], "batch_ord").withColumn("batch_id", F.col("batch_ord"))
+    known = [*NORMALIZERS, *boards]
+
+    def payloads() -> DataFrame:
+        read = {name: reader for name, reader in boards.items() if reader is not None}
+        out = rows.where(F.col("source").isin(known) & ~F.col("source").isin(list(read)))
+        for name, reader in read.items():
+            out = out.unionByName(reader(rows.where(F.col("source") == name)))
+        # Places in a batch come from one global order, so a board with most of the lines is no single task.
+        placed = ordered_ids(out, ["source", "file_name", "line_no"], "place").join(batches.select("source", "batch_id"), "source")
+        first = placed.groupBy("batch_id").agg(F.min("place").alias("first"))
+        missing = missing_keys(("source", F.col("source")), ("url", F.col("url")), ("title", F.col("title")))
+        return placed.join(first, "batch_id").withColumn("pos", (F.col("place") - F.col("first")).cast("int")) \
+            .withColumn("missing", missing)
+
+    found = ingest_batches(store, batches, payloads, ["file_name", "line_no"], known, skill_terms, environment,
+                           ingested_at=ingested_at)
+    if only is not None and only not in known:
+        raise ValueError(f"Unknown source: {only}")
+    return found.drop("batch_id")
+
+
+def ingest_batches(store: Store, batches: DataFrame, read_payloads: Callable[[], DataFrame], order_cols: list[str],
+                   known: list[str], skill_terms: DataFrame, environment: str = "production",
+                   search: str | None = None, limit: int | None = None, ingested_at=None, stop_after: str | None = None,
+                   lenient_dates: bool = False) -> DataFrame:
+    """Ingest ``batches`` (batch_id, source, batch_ord) in that order; one row per batch with its run's counts.
+
+    ``read_payloads`` gives the payloads of the ``known`` boards, each with its batch_id, its ``pos`` in the batch and
+    the ``missing`` required keys.  Records a 'running' event per batch before the work and a final one after it (run ids
+    above the stored ones, in batch order), so a killed ingest leaves runs that are still running.  On failure the
+    runs are recorded as 'failed' with the error, then it is raised.  The run of an unknown board fails with all counts 0;
+    the others go on.  ``lenient_dates`` also reads datetimes and epochs as posting dates.
     ``stop_after`` ('raw' or 'jobs') stops between writes, to exercise recovery.
     """
-    batches = landed_batches(pages)
     run_base = store.read("run_events").select(F.coalesce(F.max("run_id"), F.lit(0))).scalar()
-    registry = NORMALIZERS | (normalizers or {})
     batches = batches.select(
         "*", (run_base + F.col("batch_ord")).alias("run_id"), F.lit(search if search else None).cast("string").alias("search"),
         F.lit(limit).cast("int").alias("run_limit"), F.lit(environment).alias("environment"), _now().alias("started_at"),
-        F.coalesce(F.col("source").isin(*registry), F.lit(False)).alias("known")).checkpoint()
+        F.coalesce(F.col("source").isin(known), F.lit(False)).alias("known")).checkpoint()
     store.append("run_events", _run_state(batches, 1, F.lit("running")))
 
     try:
-        payloads = landed_payloads(pages, search, limit, registry).join(batches.select("batch_id", "batch_ord"), "batch_id")
-        payloads = payloads.checkpoint()
-        warnings = payload_warnings(payloads)
-        valid = payloads.filter(F.col("missing") == "").withColumn("payload_json", _payload_json()) \
-            .withColumnRenamed("content_hash", "hash")
-        inserted = load_new_versions(store, valid, ["batch_ord", "page", "item_pos"], environment, ingested_at,
-                                     seq_col="pos")
-        if stop_after == "raw":
-            raise IngestInterrupted("stopped after the raw write")
-        new_jobs = build_jobs(store, lenient_dates).new_jobs
-        if stop_after == "jobs":
-            raise IngestInterrupted("stopped after the job write")
-        new_pairs = tag_jobs(store, skill_terms)
-
-        first_batch = batches.select(F.min_by("batch_id", "batch_ord")).scalar()
-        raw_batch = inserted.select("id", F.col("batch_id").alias("raw_batch"))
-        job_batch = new_jobs.select("id").join(raw_batch, "id", "left").select(
-            F.col("id").alias("job_id"), F.coalesce("raw_batch", first_batch).alias("batch_id"))
-        pair_batch = new_pairs.select("job_id").join(job_batch, "job_id", "left").select(
-            F.coalesce(F.col("batch_id"), first_batch).alias("batch_id"))
-        # A batch's warnings are bounded by its own payloads (one response, or the page limit).
-        warn_lists = warnings.groupBy("batch_id").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "warning"))), lambda s: s["warning"])
-            .alias("warnings"),
-            F.count(F.lit(1)).alias("warning_count"))
-        counts = (batches.select("batch_id")
-                  .join(valid.groupBy("batch_id").agg(F.count(F.lit(1)).alias("fetched")), "batch_id", "left")
-                  .join(inserted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_raw")), "batch_id", "left")
-                  .join(job_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_jobs")), "batch_id", "left")
-                  .join(pair_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted_skills")), "batch_id",
-                        "left")
-                  .join(warn_lists, "batch_id", "left")
-                  .select("batch_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                        for c in ("fetched", "inserted_raw", "inserted_jobs", "inserted_skills")],
-                          F.coalesce("warnings", F.array().cast("array<string>")).alias("warnings"),
-                          F.coalesce("warning_count", F.lit(0)).cast("int").alias("warning_count"))).checkpoint()
+        counts = _ingest_known(store, batches.where("known"), read_payloads, order_cols, skill_terms, environment,
+                               ingested_at, stop_after, lenient_dates)
     except IngestInterrupted:
         raise
     except Exception as exc:
         store.append("run_events", _run_state(batches, 2, F.lit("failed"), finished_at=_now(),
                                               error=F.lit(f"{type(exc).__name__}: {exc}")))
         raise
-    ended = batches.join(counts, "batch_id").withColumn("status", F.when(F.col("known"), "success").otherwise("failed"))
-    found = {name: F.col(name) for name in ("fetched", "inserted_raw", "inserted_jobs", "inserted_skills")}
-    store.append("run_events", _run_state(
-        ended, 2, F.col("status"), finished_at=_now(), **found,
-        warnings=F.when(F.size("warnings") > 0, F.col("warnings")),
-        error=F.when(~F.col("known"), F.concat(F.lit("unknown board: "), F.coalesce("source", F.lit("none"))))))
-    return ended.select("batch_id", "source", "status", *found, "warning_count")
+    ended = batches.join(counts, "batch_id", "left").withColumns(
+        {"status": F.when(F.col("known"), "success").otherwise("failed"),
+         "error": F.when(~F.col("known"), F.concat(F.lit("Unknown source: "), F.coalesce("source", F.lit("none")))),
+         **{name: F.coalesce(name, F.lit(0).cast("long")) for name in COUNTS},
+         "warning_count": F.coalesce("warning_count", F.lit(0))})
+    found = {name: F.col(name) for name in COUNTS}
+    store.append("run_events", _run_state(ended, 2, F.col("status"), finished_at=_now(), **found,
+                                          warnings=F.col("warnings"), error=F.col("error")))
+    return ended.select("batch_id", "source", "status", *COUNTS, "warning_count", "error")
+
+
+COUNTS = ("fetched", "inserted_raw", "inserted_jobs", "inserted_skills")
+
+
+def _ingest_known(store: Store, batches: DataFrame, read_payloads: Callable[[], DataFrame], order_cols: list[str],
+                  skill_terms: DataFrame, environment: str, ingested_at, stop_after: str | None,
+                  lenient_dates: bool) -> DataFrame:
+    """Ingest the batches of known boards; their counts and warnings, where there are any."""
+    first_batch = batches.agg(F.min_by("batch_id", "batch_ord")).first()[0]
+    if first_batch is None:
+        return batches.select("batch_id", *(F.lit(0).cast("long").alias(name) for name in COUNTS),
+                              F.lit(None).cast("array<string>").alias("warnings"), F.lit(0).alias("warning_count"))
+    payloads = read_payloads().join(batches.select("batch_id", "batch_ord"), "batch_id").checkpoint()
+    valid = payloads.filter(F.col("missing") == "")
+    inserted = load_new_versions(store, valid, ["batch_ord", *order_cols], environment, ingested_at, seq_col="pos")
+    if stop_after == "raw":
+        raise IngestInterrupted("stopped after the raw write")
+    new_jobs = build_jobs(store, lenient_dates).new_jobs
+    if stop_after == "jobs":
+        raise IngestInterrupted("stopped after the job write")
+    new_pairs = tag_jobs(store, skill_terms)
+
+    raw_batch = inserted.select("id", F.col("batch_id").alias("raw_batch"))
+    job_batch = new_jobs.select("id").join(raw_batch, "id", "left").select(
+        F.col("id").alias("job_id"), F.coalesce("raw_batch", F.lit(first_batch)).alias("batch_id"))
+    pair_batch = new_pairs.select("job_id").join(job_batch, "job_id", "left").select(
+        F.coalesce(F.col("batch_id"), F.lit(first_batch)).alias("batch_id"))
+    # One row for everything that is counted, so that all counts take one aggregation.
+    counted = [df.select("batch_id", F.lit(name).alias("what"))
+               for name, df in zip(COUNTS, (valid, inserted, job_batch, pair_batch))]
+    rows = counted[0]
+    for part in counted[1:]:
+        rows = rows.unionByName(part)
+    counts = rows.groupBy("batch_id").agg(*(F.count_if(F.col("what") == name).alias(name) for name in COUNTS))
+    # A batch's warnings are bounded by its own payloads.
+    warn_lists = payload_warnings(payloads).groupBy("batch_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "warning"))), lambda s: s["warning"]).alias("warnings"),
+        F.count(F.lit(1)).cast("int").alias("warning_count"))
+    return counts.join(warn_lists, "batch_id", "full").checkpoint()
 
 
 def load_landed_raw_only(store: Store, pages: DataFrame, environment: str = "production", ingested_at=None,

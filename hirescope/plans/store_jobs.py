@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.plans import etl
-from hirescope.plans.ingest import IngestInterrupted, ingest_landed, load_landed_raw_only
+from hirescope.plans.ingest import IngestInterrupted, ingest_feed_boards, ingest_landed, load_landed_raw_only
 from hirescope.session import work_dir
 from hirescope.sources.store import STORE_TABLES, Store
 from hirescope.sources.tables import read_table
@@ -73,6 +73,14 @@ def landed_ingest_runs_job(spark: SparkSession, tables_dir: str, environment: st
                          read_table(spark, tables_dir, "skill_terms"), environment, search, limit)
 
 
+def added_board_ingest_job(spark: SparkSession, tables_dir: str, environment: str = "production",
+                           boards: tuple[str, ...] = ("partner_feed", "referral")) -> DataFrame:
+    """Feed lines ingested board by board, with boards of the caller's own; one run per board."""
+    store = open_store(spark, tables_dir, "added-boards")
+    return ingest_feed_boards(store, read_table(spark, tables_dir, "feed_lines"), read_table(spark, tables_dir, "skill_terms"),
+                              dict.fromkeys(boards), environment)
+
+
 def landed_raw_only_load_job(spark: SparkSession, tables_dir: str, environment: str = "production",
                              ingested_at=None, limit: int | None = 100) -> DataFrame:
     """Landed remotive responses loaded into the raw store only."""

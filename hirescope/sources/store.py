@@ -3,6 +3,12 @@
 Each table is the union of an optional base Parquet file (for example a published snapshot)
 and an append-only Parquet folder under the store root.  Jobs only ever append to the root,
 so a snapshot can be shared by many stores and a rerun never rewrites history.
+
+Two small tables of the store's own let each load work on new rows only: ``version_keys`` has the
+content hash and URL of every stored version, and ``progress`` the highest id that each step has
+dealt with.  Ids grow as rows arrive, so later rows have higher ones.  Progress is noted after a
+step's rows are written; a step that stopped in between starts again from the older mark and finds
+its rows stored.
 """
 
 from __future__ import annotations
@@ -10,10 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope.sources.tables import SCHEMAS, conform, table_path
 
-STORE_TABLES = ("posting_versions", "posting_jobs", "posting_skills", "run_events")
+OWN_TABLES = ("version_keys", "progress")  # never part of a snapshot
+STORE_TABLES = ("posting_versions", "posting_jobs", "posting_skills", "run_events", *OWN_TABLES)
 
 
 @dataclass
@@ -36,7 +44,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         paths = [self.path(name)]
-        if self.base_dir is not None:
+        if self.base_dir is not None and name not in OWN_TABLES:
             paths.insert(0, table_path(self.base_dir, name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
@@ -46,3 +54,17 @@ class Store:
 
     def append(self, name: str, df: DataFrame) -> None:
         conform(df, SCHEMAS[name]).write.mode("append").parquet(self.path(name))
+
+    def unseen(self, name: str, step: str) -> tuple[DataFrame, int]:
+        """The rows of a table that ``step`` has not dealt with yet, and the mark to note once it has."""
+        rows = self.read(name)
+        seen = self.read("progress").where(F.col("step") == step).agg(F.max("upto")).first()[0]
+        newest = rows.agg(F.max("id")).first()[0]
+        if newest is None:
+            return rows.limit(0), 0
+        rows = rows.where(F.col("id") <= newest)
+        return (rows if seen is None else rows.where(F.col("id") > seen)), newest
+
+    def note(self, step: str, upto: int) -> None:
+        """Note that ``step`` has dealt with all rows up to this id."""
+        self.append("progress", self.spark.createDataFrame([(step, upto)], SCHEMAS["progress"]))

@@ -31,6 +31,8 @@ RUN_EVENTS = _schema(
 LANDED_PAGES = _schema(("batch_id", _L), ("source", _S), ("page", _I), ("landed_at", _T), ("body", _S))
 FEED_LINES = _schema(("file_name", _S), ("line_no", _L), ("line", _S))
 SKILL_TERMS = _schema(("dictionary", _S), ("skill", _S), ("term", _S))
+VERSION_KEYS = _schema(("id", _L), ("hash", _S), ("url", _S))
+PROGRESS = _schema(("step", _S), ("upto", _L))
 
 SCHEMAS: dict[str, StructType] = {
     "posting_versions": POSTING_VERSIONS,
@@ -40,6 +42,8 @@ SCHEMAS: dict[str, StructType] = {
     "landed_pages": LANDED_PAGES,
     "feed_lines": FEED_LINES,
     "skill_terms": SKILL_TERMS,
+    "version_keys": VERSION_KEYS,
+    "progress": PROGRESS,
 }
 
 

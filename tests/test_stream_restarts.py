@@ -54,5 +54,5 @@ def test_unknown_board_is_a_failed_run(spark, scratch):
     out = ingest_landed(store, pages, read_table(spark, tables, "skill_terms"), ingested_at=WHEN).first()
     assert (out.status, out.fetched) == ("failed", 0)
     first, last = sorted(store.read_appended("run_events").collect(), key=lambda r: r.state_seq)
-    assert (first.status, last.status, last.error) == ("running", "failed", "unknown board: newboard")
+    assert (first.status, last.status, last.error) == ("running", "failed", "Unknown source: newboard")
     assert last.finished_at > first.started_at
