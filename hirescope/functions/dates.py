@@ -40,25 +40,21 @@ def iso_date(col: Column) -> Column:
     )
 
 
-# Seconds from 1970 of 0001-01-01 and of 10000-01-01 (UTC): the years a date can hold.
-_FIRST_SECOND, _END_SECOND = -62135596800, 253402300800
-
-
 def posted_date(col: Column, lenient: bool = False) -> Column:
     """The posting date of a board's text: ``iso_date``, or with ``lenient`` also the UTC day of
-    an ISO datetime (``yyyy-mm-ddThh:mm[:ss[.f]]`` with an optional ``Z`` or ``+hh:mm`` offset; a
-    text without offset is read in the session time zone) or of epoch seconds (nine or more
-    digits, optionally with a fraction).  Lenient dates change fingerprints, so a store should
-    keep to one mode.
+    an ISO datetime (``yyyy-mm-ddThh:mm[:ss[.f]]`` with an optional ``Z`` or ``+hh:mm`` offset; UTC
+    without one) or of epoch seconds (nine or ten digits).  Lenient dates change fingerprints, so a store
+    should keep to one mode; ``redate_job_store`` takes a store from strict to lenient dates.
     """
     strict = iso_date(col)
     if not lenient:
         return strict
     datetime_text = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
-    stamp = F.when(datetime_text, F.try_to_timestamp(col))
-    epoch_text = col.rlike(r"^[0-9]{9,}(\.[0-9]+)?\z")
-    seconds = F.when(epoch_text, col.try_cast("double"))
-    epoch = F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), F.timestamp_seconds(seconds))
+    offset = F.when(col.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), "").otherwise("Z")
+    # Spark reads an offset after seconds only.
+    with_seconds = F.regexp_replace(col, r"^(.{16})(?!:)", "$1:00")
+    stamp = F.when(datetime_text, F.try_to_timestamp(F.concat(with_seconds, offset)))
+    epoch = F.timestamp_seconds(F.when(col.rlike(r"^[0-9]{9,10}\z"), col.try_cast("long")))
 
     def utc_day(ts: Column) -> Column:
         return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -22,6 +22,7 @@ from hirescope.functions.strict_json import one_json
 from hirescope.functions.text import non_blank
 from hirescope.operators.dedup import accept_in_order, first_versions
 from hirescope.operators.tagging import new_skill_pairs
+from hirescope.operators.upkeep import EDITED, edited_jobs, redated_jobs
 from hirescope.sources.feed import feed_quarantine, feed_payloads, require_loadable
 from hirescope.sources.store import Store
 from hirescope.sources.tables import POSTING_VERSIONS, unique_versions
@@ -223,6 +224,40 @@ def feed_etl_run(store: Store, lines: DataFrame, skill_terms: DataFrame, environ
                                        counts[2].alias("inserted_skills"))
 
 
+# ---------------------------------------------------------------- corrections of stored jobs
+
+def refresh_edited_jobs(store: Store, skill_terms: DataFrame) -> DataFrame:
+    """Bring a store's own jobs and their skills up to date with the latest version of each posting; the changes.
+
+    A second run finds nothing to change.
+    """
+    skills = store.read("posting_skills")
+    changes = edited_jobs(store.read("posting_jobs"), store.read("posting_versions"), skills, skill_terms).checkpoint()
+    removed = changes.select(F.col("id").alias("job_id"), F.explode("skills_removed").alias("skill"))
+    added = changes.select(F.col("id").alias("job_id"), F.explode("skills_added").alias("skill"))
+    pairs = (skills.join(changes.select(F.col("id").alias("job_id")), "job_id", "left_semi")
+             .join(removed, ["job_id", "skill"], "left_anti").unionByName(added))
+    # Jobs come last: a run that stops before finds the same changes again.
+    store.correct("posting_skills", changes, pairs)
+    store.correct("posting_jobs", changes, changes)
+    return changes.select("id", *EDITED, "skills_added", "skills_removed")
+
+
+def redate_job_store(store: Store, target: Store) -> DataFrame:
+    """Write a store's jobs to ``target`` with the dates that ``redated_jobs`` reads; what became of each job.
+
+    Of jobs that turn out to be one posting only the first is kept, with the skills of all.  Later loads into ``target``
+    should read dates the same way (``lenient_dates``).
+    """
+    jobs = store.read("posting_jobs")
+    found = redated_jobs(jobs, store.read("posting_versions")).checkpoint()
+    kept = found.where("id = kept_id").select("id", "posted_at", "hash")
+    target.append("posting_jobs", jobs.drop("posted_at", "hash").join(kept, "id"))
+    moved = store.read("posting_skills").join(found.select(F.col("id").alias("job_id"), "kept_id"), "job_id", "left")
+    target.append("posting_skills", moved.select(F.coalesce("kept_id", "job_id").alias("job_id"), "skill").distinct())
+    return found
+
+
 def rebuild_raw_store(versions: DataFrame) -> DataFrame:
     """(id, hash) of the stored rows an insert-if-absent load in id order would keep."""
     rows = unique_versions(versions.select("id", "source", "external_id", "url", "title", "company", "location",

@@ -15,6 +15,7 @@ from hirescope.functions.text import display_text as _display_text
 from hirescope.operators import analytics as A
 from hirescope.operators import filters as FL
 from hirescope.operators.provenance import attach_skill_list, provenance, skill_facts
+from hirescope.operators.upkeep import skill_candidates
 from hirescope.sources.tables import read_table
 
 # Skills charted by the trend jobs unless others are asked for.
@@ -262,6 +263,13 @@ from posting_jobs j join posting_versions v on v.url = j.url
 """
 
 
+def skill_candidates_job(spark: SparkSession, tables_dir: str, environment: str = "production",
+                         dictionary: str = "default") -> DataFrame:
+    """Board tags that the skill dictionary lacks, with the jobs each would reach."""
+    tables = (read_table(spark, tables_dir, name) for name in ("posting_jobs", "posting_versions", "skill_terms"))
+    return skill_candidates(*tables, environment, dictionary)
+
+
 def skill_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skill pairs joined to their jobs and raw versions."""
     skills, jobs, versions = _tables(spark, tables_dir, "posting_skills", "posting_jobs", "posting_versions")

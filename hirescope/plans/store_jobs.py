@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirescope.plans import etl
 from hirescope.plans.ingest import IngestInterrupted, ingest_feed_boards, ingest_landed, load_landed_raw_only
 from hirescope.session import work_dir
-from hirescope.sources.store import STORE_TABLES, Store
+from hirescope.sources.store import JOB_TABLES, STORE_TABLES, Store
 from hirescope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -73,6 +73,20 @@ def landed_ingest_runs_job(spark: SparkSession, tables_dir: str, environment: st
                          read_table(spark, tables_dir, "skill_terms"), environment, search, limit)
 
 
+def refresh_edited_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored jobs that their boards edited later, brought up to date in a copy of the job store."""
+    store = Store.open(spark, work_dir(spark, "refresh"), base_dir=tables_dir, own_jobs=True)
+    for name in JOB_TABLES:
+        store.append(name, read_table(spark, tables_dir, name))
+    return etl.refresh_edited_jobs(store, read_table(spark, tables_dir, "skill_terms"))
+
+
+def redate_job_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job store written anew with dates read from datetimes and epochs too."""
+    target = Store.open(spark, work_dir(spark, "redated"), base_dir=tables_dir, own_jobs=True)
+    return etl.redate_job_store(open_store(spark, tables_dir, "undated"), target)
+
+
 def added_board_ingest_job(spark: SparkSession, tables_dir: str, environment: str = "production",
                            boards: tuple[str, ...] = ("partner_feed", "referral")) -> DataFrame:
     """Feed lines ingested board by board, with boards of the caller's own; one run per board."""

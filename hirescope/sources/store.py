@@ -9,19 +9,35 @@ content hash and URL of every stored version, and ``progress`` the highest id th
 dealt with.  Ids grow as rows arrive, so later rows have higher ones.  Progress is noted after a
 step's rows are written; a step that stopped in between starts again from the older mark and finds
 its rows stored.
+
+A store can have its own job and skill tables instead of the snapshot's.  They are cut into ranges of job
+ids, and a correction rewrites only the ranges that hold a corrected job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from hirescope.session import work_dir
 from hirescope.sources.tables import SCHEMAS, conform, table_path
 
 OWN_TABLES = ("version_keys", "progress")  # never part of a snapshot
 STORE_TABLES = ("posting_versions", "posting_jobs", "posting_skills", "run_events", *OWN_TABLES)
+#: Tables that a store can have to itself, with the job id that cuts them into ranges of so many ids.
+JOB_TABLES = {"posting_jobs": "id", "posting_skills": "job_id"}
+RANGE_IDS = 100_000
+
+
+def ranged_schema(name: str) -> StructType:
+    return StructType([*SCHEMAS[name].fields, StructField("range", LongType())])
+
+
+def range_of(job_id: Column) -> Column:
+    return F.coalesce(F.floor(job_id / RANGE_IDS), F.lit(-1)).cast("long")
 
 
 @dataclass
@@ -29,20 +45,30 @@ class Store:
     spark: SparkSession
     root: str
     base_dir: str | None = None
+    own_jobs: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, base_dir: str | None = None) -> "Store":
-        """Open (creating empty tables where needed) a store at ``root`` over ``base_dir``."""
-        store = cls(spark, root.rstrip("/"), base_dir)
+    def open(cls, spark: SparkSession, root: str, base_dir: str | None = None, own_jobs: bool = False) -> "Store":
+        """Open (creating empty tables where needed) a store at ``root`` over ``base_dir``.
+
+        With ``own_jobs`` the job and skill tables of ``base_dir`` do not count.
+        """
+        store = cls(spark, root.rstrip("/"), base_dir, own_jobs)
         for name in STORE_TABLES:
-            empty = spark.createDataFrame([], SCHEMAS[name])
-            empty.write.mode("append").parquet(store.path(name))
+            # A range needs a file to be seen, so tables cut into ranges start with a row without id, which is never read.
+            empty = spark.createDataFrame([(None,) * len(SCHEMAS[name])] if store.in_ranges(name) else [], SCHEMAS[name])
+            store.append(name, empty)
         return store
 
+    def in_ranges(self, name: str) -> bool:
+        return self.own_jobs and name in JOB_TABLES
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        if self.in_ranges(name):
+            return self.read_appended(name)
         paths = [self.path(name)]
         if self.base_dir is not None and name not in OWN_TABLES:
             paths.insert(0, table_path(self.base_dir, name))
@@ -50,10 +76,34 @@ class Store:
 
     def read_appended(self, name: str) -> DataFrame:
         """Only the rows this store appended, not the base snapshot."""
+        if self.in_ranges(name):
+            rows = self.spark.read.schema(ranged_schema(name)).parquet(self.path(name))
+            return rows.where(F.col(JOB_TABLES[name]).isNotNull()).drop("range")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        conform(df, SCHEMAS[name]).write.mode("append").parquet(self.path(name))
+        rows = conform(df, SCHEMAS[name])
+        if self.in_ranges(name):
+            rows.withColumn("range", range_of(F.col(JOB_TABLES[name]))).write.mode("append").partitionBy("range").parquet(
+                self.path(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
+
+    def correct(self, name: str, jobs: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all that an own table holds on these ``jobs`` (id); other ranges stay as they are."""
+        if not self.in_ranges(name):
+            raise ValueError(f"{name} is part of a snapshot, which is never changed; open the store with own_jobs")
+        key, jobs = JOB_TABLES[name], jobs.select(F.col("id").alias(JOB_TABLES[name]))
+        touched = jobs.select(range_of(F.col(key)).alias("range")).distinct()
+        old = self.spark.read.schema(ranged_schema(name)).parquet(self.path(name))
+        new = conform(rows, SCHEMAS[name]).withColumn("range", range_of(F.col(key)))
+        # The row without id keeps a range that loses all its rows from staying as it was.
+        merged = (old.join(touched, "range", "left_semi").join(jobs, key, "left_anti").unionByName(new)
+                  .unionByName(touched, allowMissingColumns=True))
+        staged = work_dir(self.spark, "correction")
+        merged.repartitionByRange("range", key).write.parquet(staged)
+        (self.spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("range").parquet(self.path(name)))
 
     def unseen(self, name: str, step: str) -> tuple[DataFrame, int]:
         """The rows of a table that ``step`` has not dealt with yet, and the mark to note once it has."""

@@ -22,7 +22,7 @@ def iso_date(text):
 
 def lenient_date(text):
     """iso_date, else the UTC day of an ISO datetime (Z or +hh:mm offset; none is UTC here), else
-    of epoch seconds written with nine or more digits."""
+    of epoch seconds written with nine or ten digits."""
     strict = iso_date(text)
     if strict is not None or text is None:
         return strict
@@ -35,7 +35,7 @@ def lenient_date(text):
         if stamp.tzinfo is not None:
             stamp = stamp.astimezone(dt.timezone.utc)
         return stamp.date()
-    if re.fullmatch(r"[0-9]{9,}(\.[0-9]+)?", text):
+    if re.fullmatch(r"[0-9]{9,10}", text):
         try:
             return dt.datetime.fromtimestamp(float(text), dt.timezone.utc).date()
         except (OverflowError, ValueError, OSError):

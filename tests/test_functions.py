@@ -29,7 +29,7 @@ def test_iso_date_matches_model(spark):
 
 LENIENT_DATES = DATES + ["2026-01-10T23:30:00-02:00", "2026-01-10T00:30:00+01:00", "2026-01-10 08:00",
                          "2026-01-10T08:00:00.123456789Z", "2026-02-30T08:00:00", "1701011200", "1701011200.75",
-                         "170101120", "99999999999999", "2026-01-10T25:00:00", "2026-01-10T08:00:00+0100", "12345"]
+                         "170101120", "99999999999999", "2026-01-10T25:00:00", "2026-01-10T23:30-02:00", "2026-01-10 08:00Z", "17010112000", "2026-01-10T08:00:00+0100", "12345"]
 
 
 def test_lenient_posted_dates_match_model(spark):
