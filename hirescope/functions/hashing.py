@@ -44,8 +44,15 @@ def version_hash(source: Column, external_id: Column, url: Column, title: Column
 
 def version_hash_of_object(values: Column) -> Column:
     """Version hash of a JSON object given as map<string,variant>: values keep their JSON types, so the
-    number 12 and the text "12" differ.  Zeros at the end of a fraction are not kept."""
-    return F.sha2(compact_json({k: values.getItem(k) for k in VERSION_HASH_KEYS}), 256)
+    number 12, the fraction 12.0 and the text "12" differ."""
+    def written(value: Column) -> Column:
+        text = F.coalesce(F.to_json(value), F.lit("null"))
+        # A decimal without decimals that would fit a whole number was written as a fraction.
+        fraction = F.schema_of_variant(value).rlike(r"^DECIMAL\(([1-9]|1[0-8]),0\)$")
+        return F.when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+
+    members = [F.concat(F.lit(f'"{key}":'), written(values.getItem(key))) for key in VERSION_HASH_KEYS]
+    return F.sha2(_lower_control_escapes(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))), 256)
 
 
 def version_hash_of(df_cols=None) -> Column:

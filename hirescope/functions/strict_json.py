@@ -12,8 +12,12 @@ def one_json(text: Column, opening: str, ddl: str) -> Column:
     """The value of a text that is one JSON object (``opening`` is '{') or array ('['), else null.
 
     Spark's parser stops after the first value.  So the text is parsed as a member of an outer object, whose
-    last member can only be read if nothing but white space follows the value.
+    last member can only be read if nothing but white space or further members follow the value.  Where the text
+    could hold further members, it must also be the only element of an array.
     """
     outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')),
                         f"struct<value: {ddl}, {_END}: boolean>", {"allowSingleQuotes": "false"})
-    return F.when(text.rlike(r"^\s*" + "\\" + opening) & outer[_END], outer["value"])
+    members = text.rlike({"{": r"\}", "[": r"\]"}[opening] + r'\s*,\s*"')
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    whole = F.when(members, alone).otherwise(True)
+    return F.when(text.rlike(r"^\s*" + "\\" + opening) & outer[_END] & whole, outer["value"])

@@ -179,10 +179,10 @@ def plan_new_versions(stored: DataFrame, payloads: DataFrame, order_cols: list[s
 
 
 def load_new_versions(store: Store, payloads: DataFrame, order_cols: list[str], environment: str,
-                      ingested_at=None, seq_col: str | None = None) -> DataFrame:
+                      ingested_at=None, seq_col: str | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Insert-if-absent load of payloads into the raw store (see ``plan_new_versions``);
     returns the inserted payload rows with their new ``id``."""
-    keys = version_keys(store)
+    keys = version_keys(store) if keys is None else keys
     inserted = plan_new_versions(store.read("posting_versions"), payloads, order_cols, ingested_at, seq_col, keys)
     store.append("posting_versions", raw_rows(inserted, environment, F.col("ingested_at")))
     return inserted

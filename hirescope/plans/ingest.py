@@ -216,6 +216,7 @@ def load_landed_raw_only(store: Store, pages: DataFrame, environment: str = "pro
                          limit: int | None = 100) -> DataFrame:
     """Load landed remotive responses into the raw store only (no validation, no jobs, no tags).
 
+    Stored versions are compared by the content hash that they came with, if any.
     Returns one row per inserted payload: batch_id, item_pos, url, title, content_hash,
     environment, ingested_at.
     """
@@ -225,7 +226,8 @@ def load_landed_raw_only(store: Store, pages: DataFrame, environment: str = "pro
         .withColumn("pos", F.row_number().over(Window.partitionBy("batch_id").orderBy("page", "item_pos")) - 1)
     payloads = payloads.withColumn("payload_json", _payload_json()).withColumn("hash", F.lit(None).cast("string"))
     inserted = load_new_versions(store, payloads.drop("content_hash"), ["batch_ord", "page", "item_pos"],
-                                 environment, ingested_at, seq_col="pos")
+                                 environment, ingested_at, seq_col="pos",
+                                 keys=store.read("posting_versions").select("id", F.col("content_hash").alias("hash"), "url"))
     return inserted.select("batch_id", "item_pos", "url", "title", F.col("hash").alias("content_hash"),
                            F.lit(environment).alias("environment"), "ingested_at")
 

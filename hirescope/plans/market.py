@@ -8,6 +8,8 @@ same results in plain SQL over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from hirescope.functions.text import display_text as _display_text
 from hirescope.operators import analytics as A
 from hirescope.operators import filters as FL
 from hirescope.operators.provenance import attach_skill_list, provenance, skill_facts
+from hirescope.operators.rollup import slot_bitmaps, trend_counts
 from hirescope.operators.upkeep import skill_candidates
+from hirescope.session import work_dir
 from hirescope.sources.tables import read_table
 
 # Skills charted by the trend jobs unless others are asked for.
@@ -263,6 +267,37 @@ from posting_jobs j join posting_versions v on v.url = j.url
 """
 
 
+def update_skill_trends(spark: SparkSession, root: str, facts: DataFrame) -> DataFrame:
+    """Add skill facts to the stored trend table under ``root`` and return its counts (see ``trend_counts``).
+
+    Each update leaves the counts of its time in ``root``/counts/update=N; the highest N holds the present ones.
+    """
+    slot_bitmaps(facts).write.mode("append").parquet(f"{root}/slots")
+    counts = trend_counts(spark.read.parquet(f"{root}/slots"))
+    folder = f"{root}/counts/update={time.time_ns()}"
+    counts.write.parquet(folder)
+    return spark.read.schema(counts.schema).parquet(folder)
+
+
+def skill_trend_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct jobs per skill, board and time bucket, kept as a stored table."""
+    skills, jobs, versions = _tables(spark, tables_dir, "posting_skills", "posting_jobs", "posting_versions")
+    return update_skill_trends(spark, work_dir(spark, "skill-trends"), skill_facts(skills, jobs, versions))
+
+
+SKILL_TREND_ROLLUP_SQL = """
+with facts as (
+  select distinct s.job_id, s.skill, v.source, v.environment, timezone('UTC', v.ingested_at) as ts
+  from posting_skills s join posting_jobs j on j.id = s.job_id join posting_versions v on v.url = j.url),
+cells as (
+  select unnest(['6h', 'day', 'week']) as grain, unnest([time_bucket(interval 6 hours, ts), date_trunc('day', ts),
+         date_trunc('week', ts)]) as bucket, environment, source, skill, job_id from facts)
+select grain, bucket, environment, source, skill, count(distinct job_id)::bigint as jobs
+from (select * from cells union all select grain, bucket, environment, null, skill, job_id from cells)
+group by all
+"""
+
+
 def skill_candidates_job(spark: SparkSession, tables_dir: str, environment: str = "production",
                          dictionary: str = "default") -> DataFrame:
     """Board tags that the skill dictionary lacks, with the jobs each would reach."""

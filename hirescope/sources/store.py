@@ -11,7 +11,8 @@ step's rows are written; a step that stopped in between starts again from the ol
 its rows stored.
 
 A store can have its own job and skill tables instead of the snapshot's.  They are cut into ranges of job
-ids, and a correction rewrites only the ranges that hold a corrected job.
+ids, and a correction writes a new version of only the ranges that hold a corrected job.  Readers see the newest
+version of each range; older ones stay on disk.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from hirescope.session import work_dir
 from hirescope.sources.tables import SCHEMAS, conform, table_path
 
 OWN_TABLES = ("version_keys", "progress")  # never part of a snapshot
@@ -32,10 +32,6 @@ JOB_TABLES = {"posting_jobs": "id", "posting_skills": "job_id"}
 RANGE_IDS = 100_000
 
 
-def ranged_schema(name: str) -> StructType:
-    return StructType([*SCHEMAS[name].fields, StructField("range", LongType())])
-
-
 def range_of(job_id: Column) -> Column:
     return F.coalesce(F.floor(job_id / RANGE_IDS), F.lit(-1)).cast("long")
 
@@ -57,7 +53,11 @@ class Store:
         for name in STORE_TABLES:
             # A range needs a file to be seen, so tables cut into ranges start with a row without id, which is never read.
             empty = spark.createDataFrame([(None,) * len(SCHEMAS[name])] if store.in_ranges(name) else [], SCHEMAS[name])
-            store.append(name, empty)
+            if store.in_ranges(name):
+                empty = empty.withColumns({"range": F.lit(-1).cast("long"), "version": F.lit(0)})
+                empty.write.mode("append").partitionBy("range", "version").parquet(store.path(name))
+            else:
+                store.append(name, empty)
         return store
 
     def in_ranges(self, name: str) -> bool:
@@ -77,33 +77,44 @@ class Store:
     def read_appended(self, name: str) -> DataFrame:
         """Only the rows this store appended, not the base snapshot."""
         if self.in_ranges(name):
-            rows = self.spark.read.schema(ranged_schema(name)).parquet(self.path(name))
-            return rows.where(F.col(JOB_TABLES[name]).isNotNull()).drop("range")
+            return self._newest(name).where(F.col(JOB_TABLES[name]).isNotNull()).drop("range", "version")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         rows = conform(df, SCHEMAS[name])
         if self.in_ranges(name):
-            rows.withColumn("range", range_of(F.col(JOB_TABLES[name]))).write.mode("append").partitionBy("range").parquet(
-                self.path(name))
+            self._write_ranges(name, rows.join(self._versions(name), range_of(F.col(JOB_TABLES[name])) == F.col("range"), "left")
+                               .withColumn("version", F.coalesce("version", F.lit(0))))
         else:
             rows.write.mode("append").parquet(self.path(name))
 
+    def _write_ranges(self, name: str, rows: DataFrame) -> None:
+        rows = rows.withColumn("range", F.coalesce("range", range_of(F.col(JOB_TABLES[name]))))
+        rows.write.mode("append").partitionBy("range", "version").parquet(self.path(name))
+
+    def _files(self, name: str) -> DataFrame:
+        schema = StructType([*SCHEMAS[name].fields, StructField("range", LongType()), StructField("version", IntegerType())])
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def _versions(self, name: str) -> DataFrame:
+        """The newest version of each range."""
+        return self._files(name).groupBy("range").agg(F.max("version").alias("version"))
+
+    def _newest(self, name: str) -> DataFrame:
+        return self._files(name).join(self._versions(name), ["range", "version"], "left_semi")
+
     def correct(self, name: str, jobs: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all that an own table holds on these ``jobs`` (id); other ranges stay as they are."""
         if not self.in_ranges(name):
             raise ValueError(f"{name} is part of a snapshot, which is never changed; open the store with own_jobs")
-        key, jobs = JOB_TABLES[name], jobs.select(F.col("id").alias(JOB_TABLES[name]))
-        touched = jobs.select(range_of(F.col(key)).alias("range")).distinct()
-        old = self.spark.read.schema(ranged_schema(name)).parquet(self.path(name))
-        new = conform(rows, SCHEMAS[name]).withColumn("range", range_of(F.col(key)))
-        # The row without id keeps a range that loses all its rows from staying as it was.
-        merged = (old.join(touched, "range", "left_semi").join(jobs, key, "left_anti").unionByName(new)
-                  .unionByName(touched, allowMissingColumns=True))
-        staged = work_dir(self.spark, "correction")
-        merged.repartitionByRange("range", key).write.parquet(staged)
-        (self.spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("range").parquet(self.path(name)))
+        key = JOB_TABLES[name]
+        corrected = jobs.select(F.col("id").alias(key))
+        touched = self._versions(name).join(corrected.select(range_of(F.col(key)).alias("range")).distinct(), "range")
+        old = self._newest(name).join(touched, ["range", "version"], "left_semi").join(corrected, key, "left_anti")
+        kept = old.select(*SCHEMAS[name].names).unionByName(conform(rows, SCHEMAS[name])).withColumn("range", range_of(F.col(key)))
+        # A row without id stands for a range that has lost all its rows.
+        merged = kept.unionByName(touched.select("range"), allowMissingColumns=True)
+        self._write_ranges(name, merged.join(touched.withColumn("version", F.col("version") + 1), "range"))
 
     def unseen(self, name: str, step: str) -> tuple[DataFrame, int]:
         """The rows of a table that ``step`` has not dealt with yet, and the mark to note once it has."""

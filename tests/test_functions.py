@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import bucket_6h, bucket_day, bucket_week, iso_date, posted_date, resolve_grain
-from hirescope.functions.hashing import fingerprint, url_key16, version_hash
+from hirescope.functions.hashing import VERSION_HASH_KEYS, fingerprint, url_key16, version_hash, version_hash_of_object
 from hirescope.functions.skills import named_skills
 from hirescope.functions.text import clean_board_description, display_text, ilike_contains, preview
 from hirescope.operators.filters import location_predicate
@@ -61,6 +63,15 @@ def test_version_hash_is_the_digest_of_compact_json(spark):
                               f'"posted_at":"","source":"board","title":"T","url":{shown}}}'), repr(r.t)
 
 
+@pytest.mark.parametrize("url", [12, 12.0, 12.5, -3.0, "12", True, None, 10 ** 20, ["a", 1], "\u000b é"])
+def test_feed_hash_keeps_the_types_of_values(spark, url):
+    line = json.dumps({"url": url, "source": "s"})
+    values = F.from_json(F.lit(line), "map<string,variant>")
+    expected = json.dumps({key: {"url": url, "source": "s"}.get(key) for key in VERSION_HASH_KEYS}, separators=(",", ":"),
+                          ensure_ascii=False)
+    assert spark.range(1).select(version_hash_of_object(values)).first()[0] == _sha256(expected)
+
+
 def test_fingerprints_have_known_digests(spark):
     known = {("  Eng\t", "ACME", "Berlin", "2026-01-10"): "eng|acme|berlin|2026-01-10",
              ("Eng", " acme ", " berlin", "20260110"): "eng|acme|berlin|2026-01-10",

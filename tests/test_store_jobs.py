@@ -29,6 +29,9 @@ FEED = [
     ('{"source": "sample", "url": "https://a.example/2", "title": "Baker"} trailing', "bad_json"),
     ('{"source": "sample", "url": "https://a.example/3"}{"source": "sample"}', "bad_json"),
     ('{"source": "sample", "url": "https://a.example/4"}, {"source": "sample"}', "bad_json"),
+    ('{"source": "sample"}, "value": {"source": "sample", "url": "https://a.example/7"}', "bad_json"),
+    ('{"source": "sample"}, "_read_to_the_end": true} more', "bad_json"),
+    ('{"source": "sample"}], "more": [1', "bad_json"),
     ("{'source': 'sample', 'url': 'https://a.example/5'}", "bad_json"),
     ('{"source": "sample", "url": "https://a.exam', "bad_json"),
     ('[{"source": "sample"}]', "bad_json"),

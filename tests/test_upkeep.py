@@ -63,13 +63,15 @@ def test_corrections_leave_other_ranges_alone(spark, scratch):
     store, _ = _store(spark, f"{scratch}/ranges")
 
     def files():
-        rows = spark.read.parquet(store.path("posting_skills")).select("range", F.input_file_name()).distinct().collect()
+        rows = spark.read.parquet(store.path("posting_skills")).select("range", "version").distinct().collect()
         return {number: {r[1] for r in rows if r[0] == number} for number in (0, 2)}
 
-    before = files()
+    assert files() == {0: {0}, 2: {0}}
     store.correct("posting_skills", spark.createDataFrame([(250_000,)], "id long"), store.read("posting_skills").limit(0))
-    assert files()[0] == before[0] and files()[2] != before[2]
+    assert files() == {0: {0}, 2: {0, 1}}
     assert sorted(map(tuple, store.read("posting_skills").collect())) == sorted(SKILLS[:-1])
+    store.append("posting_skills", spark.createDataFrame(SKILLS[-1:], "job_id long, skill string"))
+    assert sorted(map(tuple, store.read("posting_skills").collect())) == sorted(SKILLS)
     with pytest.raises(ValueError, match="own_jobs"):
         Store(spark, store.root).correct("posting_jobs", store.read("posting_jobs"), store.read("posting_jobs"))
 
