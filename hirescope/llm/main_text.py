@@ -20,14 +20,15 @@ from hirescope.llm.arrow import map_rows
 
 #: Elements whose content is never shown as text.
 HIDDEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"""
-                   r"""|<(/?[a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.I | re.S)
+#: Whatever starts here also ends, at the latest with the page, so a page is read once, however broken.  Quotes count after = only.
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"""
+                   r"""|<(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)""", re.I | re.S)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
              "time tt u var wbr br".split())
 #: Elements that set the place of the blocks inside them.
 PARTS = set("article main nav header footer aside form section div ul ol table dialog".split())
 #: Whole names of classes, ids and roles.  Names like no-sidebar or entry-header say nothing about what is inside.
-OUTSIDE = re.compile(r"(?<!\S)(?:(?:site[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|footer|header|comments?|"
+OUTSIDE = re.compile(r"(?<!\S)(?:(?:site[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|footer|header|comments?|commentlist|"
                      r"replies|respond|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
                      r"breadcrumbs?|widget|pagination)|(?:ad|nav|menu|comment|cookie|consent|newsletter|share|social|related|widget)s?"
                      r"[_-](?:area|banner|bar|body|box|buttons?|consent|form|icons?|items?|links?|list|menu|notice|popup|posts?|"
@@ -53,6 +54,19 @@ LABELLED = """
  0   5  80   6 100  40   0  0      0   2   0   3 100   4 100  0      0   6   0   2 100   3   0  0
  0  30  70  20  90  10 100  0      0   5   0   4   0   3   0  0      0  18   0   5 100  35   0  1
  0   8   0  50   0   2 100  0      0  55  20   4 100   0   0  1      0  14  60  30   0  12  90  0
+ 1  45   0  60   0   4 100  1      1  80   5  30   0   6 100  1      1  10   0  50   0   3 100  1
+ 1  14   0   6 100  30   0  1      1  22   0   5 100   4 100  1      1   7   0   0   0   5 100  1
+ 0   7   0   3 100  30   0  1      0   8   0   0   0  12   0  1      0   6   0   4 100   9   0  1
+ 0  10   0   7   0  45   0  1      0   9   0  12   0   8   0  1      0  12   0   9   0  20   0  1
+ 0  15   0  50   0  11   0  1      0   7   0  10   0   0   0  1      0  11   0  15   0   0   0  1
+ 0   6   0   4 100   0   0  0      0   4   0   2 100   0   0  0      0   9   0  60   0   7   0  1
+ 0  20   0  12   0   4 100  1      0   6   0   5 100   3 100  0      0   5 100   9   0   0   0  0
+ 0   3   0  20   0   2   0  1      0   2   0   3   0   0   0  0      0   4   0  40   0   3   0  1
+ 1   3   0  20   0   2   0  1      1   2   0   3   0   0   0  1      1   1   0  40   0   0   0  1
+ 1   2   0   2   0   0   0  1      1   1   0   1   0   1   0  1      1   2   0   6 100   0   0  1
+ 0  20   0   4   0   3   0  1      0  19   0   3   0   3   0  1      0   3   0  60   0   2   0  1
+ 0   9   0  80   0   3   0  1      0  25   0   6   0   0   0  1      0  16   0   5   0   4   0  1
+ 0   3   0  70   0   0   0  0      0   4   0  12   0   0   0  0      0  12   0   4   0   0   0  1
 """
 
 
@@ -118,7 +132,11 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             if name in PARTS:
                 outer = open_parts[-1][1] if open_parts else 0
                 hints = " ".join("".join(found) for found in ROLE.findall(token[3]))
-                if name in ASIDE or name == "form" or name == "header" and outer != 1 or OUTSIDE.search(hints):
+                named = OUTSIDE.search(hints)
+                if outer == 1 and named and named[0].lower() == "header":
+                    named = None  # the header of an article is part of it
+                wraps_page = name == "form" and not blocks  # as some web frameworks write it
+                if name in ASIDE or name == "form" and not wraps_page or name == "header" and outer != 1 or named:
                     outer = -1
                 elif name in ("article", "main") and not any(part in (*ASIDE, "article") for part, _ in open_parts):
                     outer = 1  # whatever the wrappers around it are called; an article inside another is a comment or a teaser
