@@ -143,7 +143,8 @@ def source_divergence(docs: DataFrame, min_documents: int = 10, top_terms: int =
     terms = counts.groupBy("lang", "term").agg(
         F.collect_list(F.struct("source", "uses")).alias("uses"), F.sum("uses").alias("all_uses"),
         F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents).drop("documents").checkpoint()
-    uses = terms.select("lang", "term", "all_uses", F.inline("uses"))
+    # Sorted joins only: this table grows with the corpus, and the planner takes it for small after a checkpoint.
+    uses = terms.select("lang", "term", "all_uses", F.inline("uses")).hint("merge")
 
     def share(n: Column, total: Column) -> Column:
         exact = F.lit(SCALE).cast("decimal(10,0)") * (n + 2).cast("decimal(20,0)")
