@@ -18,6 +18,7 @@ from hirescope.functions.dates import bucket, resolve_grain, utc_date
 from hirescope.functions.text import non_blank, strip_ws
 from hirescope.operators.filters import (ViewFilter, date_value, ingested_predicate, posted_predicate, scope_predicate,
                                          search_predicate)
+from hirescope.operators.provenance import provenance
 from hirescope.operators.runs import current_run_status
 from hirescope.sources.tables import unique_versions
 
@@ -224,8 +225,6 @@ def market_kpis(jobs: DataFrame, versions: DataFrame, events: DataFrame, view: V
     unique_companies the distinct non-null companies (exact text), and sources_count the boards
     whose runs in the environment last ended in success.
     """
-    from hirescope.operators.provenance import provenance
-
     as_of_col = date_value(as_of) if as_of is not None else latest_ingest_day(versions)
     rows = provenance(jobs, versions, job_cols=("posted_at", "company", "title", "location"))
     rows = _where(rows.filter(view.version_predicate()), search_predicate(view.search))
@@ -243,3 +242,29 @@ def market_kpis(jobs: DataFrame, versions: DataFrame, events: DataFrame, view: V
     ).select(
         F.col("total_jobs").cast("long"), F.col("distinct_jobs").cast("long"), F.col("jobs_last_7d").cast("long"),
         F.col("unique_companies").cast("long"), sources_count.cast("long").alias("sources_count"))
+
+
+def skill_demand_shift(skills: DataFrame, jobs: DataFrame, versions: DataFrame, environment: str = "production",
+                       days: int = 30, as_of=None) -> DataFrame:
+    """How the share of jobs that ask for a skill changed between two periods of ``days`` days.
+
+    The recent period ends with ``as_of`` (by default the latest ingest day of the environment) and the earlier one
+    comes before it.  A job counts on the day it was posted or, if undated, first ingested.  Shares are of all jobs of
+    a period, with or without skills, so a change in the volume of ingest does not look like a change in demand.
+    """
+    own = versions.where(F.col("environment") == environment)
+    last = date_value(as_of) if as_of is not None else latest_ingest_day(own)
+    dated = (provenance(jobs, own, job_cols=("posted_at",)).groupBy("job_id", "posted_at")
+             .agg(F.min(utc_date(F.col("ingested_at"))).alias("ingested")))
+    age = F.date_diff(last, F.coalesce("posted_at", "ingested"))
+    counted = dated.select("job_id", age.alias("age")).where(F.col("age").between(0, 2 * days - 1)).select(
+        "job_id", (F.col("age") < days).alias("recent"))
+    recent, earlier = F.count_if("recent"), F.count_if(~F.col("recent"))
+    totals = counted.agg(recent.alias("all_recent"), earlier.alias("all_earlier"))
+    asked = counted.join(skills.select("job_id", "skill"), "job_id").dropDuplicates(["job_id", "skill"])
+    shares = (asked.groupBy("skill").agg(recent.alias("jobs_recent"), earlier.alias("jobs_earlier"))
+              .join(F.broadcast(totals))  # one row
+              .withColumn("share_recent", F.try_divide("jobs_recent", "all_recent"))
+              .withColumn("share_earlier", F.try_divide("jobs_earlier", "all_earlier")))
+    return shares.select("skill", "jobs_recent", "jobs_earlier", "share_recent", "share_earlier",
+                         F.try_divide("share_recent", "share_earlier").alias("growth"))

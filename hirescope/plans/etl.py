@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import bucket_6h, posted_date, utc_date
@@ -21,11 +21,12 @@ from hirescope.functions.skills import dictionary_terms
 from hirescope.functions.strict_json import one_json
 from hirescope.functions.text import non_blank
 from hirescope.operators.dedup import accept_in_order, first_versions
-from hirescope.operators.tagging import new_skill_pairs
+from hirescope.operators.filters import ingested_predicate
+from hirescope.operators.tagging import new_skill_pairs, tag_skills
 from hirescope.operators.upkeep import EDITED, edited_jobs, redated_jobs
 from hirescope.sources.feed import feed_quarantine, feed_payloads, require_loadable
 from hirescope.sources.store import Store
-from hirescope.sources.tables import POSTING_VERSIONS, unique_versions
+from hirescope.sources.tables import POSTING_VERSIONS, SCHEMAS, unique_versions
 from hirescope.session import checkpoint_root
 
 _SIX_HOURS = 6 * 3600
@@ -75,26 +76,32 @@ class JobBuild:
     null_titles: DataFrame
 
 
-def raw_to_jobs(versions: DataFrame, jobs: DataFrame, lenient_dates: bool = False) -> JobBuild:
+def raw_to_jobs(versions: DataFrame, jobs: DataFrame | None, lenient_dates: bool = False,
+                apart: str | None = None) -> JobBuild:
     """New jobs from raw versions: in raw-id order, a version becomes a job unless its URL or its
     cross-board fingerprint already belongs to a job or to an earlier accepted version.
 
     Versions without a URL (null or '') are skipped; versions without a title are set aside.
-    ``lenient_dates`` also reads datetimes and epochs as posting dates (see ``posted_date``).
+    ``lenient_dates`` also reads datetimes and epochs as posting dates (see ``posted_date``).  Versions that differ in the
+    column ``apart`` never compete: each of its values gets jobs of its own, from an empty job store.
     """
-    rows = unique_versions(versions.select("id", "title", "company", "location", "url", "posted_at"))
+    kept_apart = [] if apart is None else [apart]
+    rows = unique_versions(versions.select("id", "title", "company", "location", "url", "posted_at", *kept_apart))
     rows = rows.filter(non_blank(F.col("url")))
     null_titles = rows.filter(F.col("title").isNull()).select("id", "url")
     rows = rows.filter(F.col("title").isNotNull()).withColumn("posted_date",
                                                              posted_date(F.col("posted_at"), lenient_dates))
     rows = rows.withColumn("fp", fingerprint(F.col("title"), F.col("company"), F.col("location"), F.col("posted_date")))
-    accepted = accept_in_order(rows.select("id", "url", "fp"), claimed_urls=jobs.select("url"),
-                               claimed_keys=jobs.select(F.col("hash").alias("fp")))
+    if apart is None:
+        accepted = accept_in_order(rows.select("id", "url", "fp"), claimed_urls=jobs.select("url"),
+                                   claimed_keys=jobs.select(F.col("hash").alias("fp")))
+    else:
+        accepted = accept_in_order(rows.select("id", *(F.struct(apart, key).alias(key) for key in ("url", "fp"))))
     # Descriptions are fetched for accepted rows only; those of the whole store never enter a shuffle for distinct rows.
     texts = unique_versions(versions.select("id", "description").join(accepted.select("id"), "id", "left_semi"))
     new_jobs = rows.join(texts, "id").select(
         "id", "title", "company", "location", "url", F.col("posted_date").alias("posted_at"), "description",
-        F.col("fp").alias("hash"))
+        F.col("fp").alias("hash"), *kept_apart)
     return JobBuild(new_jobs, null_titles)
 
 
@@ -258,6 +265,64 @@ def redate_job_store(store: Store, target: Store) -> DataFrame:
     return found
 
 
+def _skill_lists(pairs: DataFrame) -> DataFrame:
+    """(id, skills) of every job with a skill; a job has no more of them than the dictionary."""
+    return pairs.groupBy(F.col("job_id").alias("id")).agg(F.sort_array(F.collect_set("skill")).alias("skills"))
+
+
+def _with_skills(jobs: DataFrame, pairs: DataFrame) -> DataFrame:
+    return jobs.join(_skill_lists(pairs), "id", "left").withColumn(
+        "skills", F.coalesce("skills", F.array().cast("array<string>")))
+
+
+def withdraw_ingest(store: Store, target: Store, skill_terms: DataFrame, source: str, environment: str,
+                    date_from=None, date_to=None) -> DataFrame:
+    """Write a store to ``target`` without what one board sent to one environment within whole UTC days.
+
+    Jobs that stand on a withdrawn version go, with their skills.  Postings that these jobs had blocked become jobs, and so
+    does any older backlog.  Run events are history and stay.  ``target`` starts without keys and progress marks, so a later
+    load accepts the withdrawn payloads again.  Returns (id, action, url, skills) of every job 'removed' or 'added'.
+    """
+    versions, jobs, skills = (store.read(name) for name in ("posting_versions", "posting_jobs", "posting_skills"))
+    faulty = (F.col("source") == source) & (F.col("environment") == environment)
+    within = ingested_predicate(date_from, date_to)
+    faulty = F.coalesce(faulty if within is None else faulty & within, F.lit(False))
+    removed = jobs.join(versions.where(faulty).select("id"), "id", "left_semi").select("id", "url").checkpoint()
+    gone = removed.select(F.col("id").alias("job_id"))
+    target.append("posting_versions", versions.where(~faulty))
+    target.append("posting_jobs", jobs.join(removed, "id", "left_anti"))
+    target.append("posting_skills", skills.join(gone, "job_id", "left_anti"))
+    target.append("run_events", store.read("run_events"))
+    added = build_jobs(target).new_jobs
+    named = tag_skills(added, skill_terms).checkpoint()
+    target.append("posting_skills", named.join(target.read("posting_skills"), ["job_id", "skill"], "left_anti").checkpoint())
+    parts = [_with_skills(rows.select("id", F.lit(action).alias("action"), "url"), pairs)
+             for rows, action, pairs in ((removed, "removed", skills.join(gone, "job_id", "left_semi")), (added, "added", named))]
+    return parts[0].unionByName(parts[1])
+
+
+def split_environments(versions: DataFrame, events: DataFrame, skill_terms: DataFrame, root: str) -> DataFrame:
+    """Write a store of its own for every environment, and return the jobs of all with their skills.
+
+    URLs and fingerprints block others in their own environment only.  Rows without an environment get the one of
+    ``with_environment``.  All stores are written in one pass; ``environment_store`` opens one of them.
+    """
+    versions, events = with_environment(versions), with_environment(events)
+    jobs = raw_to_jobs(versions, None, apart="environment").new_jobs.checkpoint()
+    pairs = tag_skills(jobs, skill_terms).checkpoint()
+    owners = jobs.select(F.col("id").alias("job_id"), "environment")
+    for name, rows in (("posting_versions", versions), ("posting_jobs", jobs), ("run_events", events),
+                       ("posting_skills", pairs.join(owners, "job_id"))):
+        own = rows.select(*SCHEMAS[name].names, F.concat(F.lit("x"), F.hex("environment")).alias("store"))
+        own.write.mode("errorifexists").partitionBy("store").parquet(f"{root}/{name}")
+    return _with_skills(jobs.select("environment", "id", "title", "url", "posted_at", "hash"), pairs)
+
+
+def environment_store(spark: SparkSession, root: str, environment: str) -> Store:
+    """One of the stores that ``split_environments`` wrote; the name is in hexadecimal, as it may hold any character."""
+    return Store.open(spark, root, part=f"/store=x{environment.encode().hex().upper()}")
+
+
 def rebuild_raw_store(versions: DataFrame) -> DataFrame:
     """(id, hash) of the stored rows an insert-if-absent load in id order would keep."""
     rows = unique_versions(versions.select("id", "source", "external_id", "url", "title", "company", "location",
@@ -301,14 +366,16 @@ def version_outcomes(versions: DataFrame, jobs: DataFrame) -> tuple[DataFrame, D
     return found.select("id", "source", "environment", "outcome", job.alias("job_id")), build.null_titles
 
 
-def backfill_environment(versions: DataFrame, events: DataFrame, out_root: str) -> DataFrame:
-    """Fill the missing environment of raw versions and run events ('test' for source 'sample',
-    else 'production'), writing both tables anew under ``out_root``; returns the row summary."""
-    def filled(df: DataFrame) -> DataFrame:
-        rule = F.when(F.col("source") == "sample", F.lit("test")).otherwise(F.lit("production"))
-        return df.withColumn("environment", F.coalesce(F.col("environment"), rule))
+def with_environment(rows: DataFrame) -> DataFrame:
+    """The rows with a missing environment filled: 'test' for source 'sample', else 'production'."""
+    rule = F.when(F.col("source") == "sample", F.lit("test")).otherwise(F.lit("production"))
+    return rows.withColumn("environment", F.coalesce(F.col("environment"), rule))
+
 
-    new_versions, new_events = filled(versions), filled(events)
+def backfill_environment(versions: DataFrame, events: DataFrame, out_root: str) -> DataFrame:
+    """Fill the missing environment of raw versions and run events (see ``with_environment``), writing both
+    tables anew under ``out_root``; returns the row summary."""
+    new_versions, new_events = with_environment(versions), with_environment(events)
     new_versions.write.mode("errorifexists").parquet(f"{out_root}/posting_versions")
     new_events.write.mode("errorifexists").parquet(f"{out_root}/run_events")
     spark = versions.sparkSession

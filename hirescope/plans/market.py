@@ -226,6 +226,28 @@ from p join s a on a.skill = p.skill_a join s b on b.skill = p.skill_b
 """
 
 
+def skill_demand_shift_job(spark: SparkSession, tables_dir: str, environment: str = "production", days: int = 30,
+                           as_of=None) -> DataFrame:
+    """Skills that employers ask for more or less often than in the period before, as a share of jobs."""
+    skills, jobs, versions = _tables(spark, tables_dir, "posting_skills", "posting_jobs", "posting_versions")
+    return A.skill_demand_shift(skills, jobs, versions, environment, days, as_of)
+
+
+SKILL_DEMAND_SHIFT_SQL = """
+with v as (select url, cast(timezone('UTC', ingested_at) as date) as day from posting_versions where environment = 'production'),
+j as (select j.id, (select max(day) from v) - coalesce(j.posted_at, min(v.day)) as age
+      from posting_jobs j join v on v.url = j.url group by j.id, j.posted_at),
+c as (select id, age < 30 as recent from j where age between 0 and 59),
+t as (select count(*) filter (where recent) as n1, count(*) filter (where not recent) as n0 from c),
+s as (select skill, count(distinct id) filter (where recent) as j1, count(distinct id) filter (where not recent) as j0
+      from c join posting_skills k on k.job_id = c.id group by skill)
+select skill, j1::bigint as jobs_recent, j0::bigint as jobs_earlier, j1 / nullif(n1, 0)::double as share_recent,
+       j0 / nullif(n0, 0)::double as share_earlier,
+       (j1 / nullif(n1, 0)::double) / nullif(j0 / nullif(n0, 0)::double, 0) as growth
+from s, t
+"""
+
+
 def source_facet_job(spark: SparkSession, tables_dir: str, environment: str = "production") -> DataFrame:
     """Boards available for filtering in an environment."""
     (versions,) = _tables(spark, tables_dir, "posting_versions")

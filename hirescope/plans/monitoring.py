@@ -157,6 +157,32 @@ from posting_jobs j join v on v.url = j.url group by j.id
 """
 
 
+def posting_edit_log_job(spark: SparkSession, tables_dir: str, environment: str = "production") -> DataFrame:
+    """What each stored version of a posting changed, and when it was the current one."""
+    return V.posting_edit_log(read_table(spark, tables_dir, "posting_versions"), environment)
+
+
+POSTING_EDIT_LOG_SQL = """
+with v as (select distinct id, url, ingested_at, company, description, external_id, location, posted_at, source, title
+           from posting_versions where environment = 'production' and url <> ''),
+n as (select *, row_number() over w as version_no, lead(ingested_at) over w as next_from, lag(company) over w as company0,
+             lag(description) over w as description0, lag(external_id) over w as external_id0, lag(location) over w as location0,
+             lag(posted_at) over w as posted_at0, lag(source) over w as source0, lag(title) over w as title0
+      from v window w as (partition by url order by ingested_at, id))
+select id, url, version_no::integer as version_no, timezone('UTC', ingested_at) as current_from,
+       timezone('UTC', next_from) as current_until,
+       case when version_no = 1 then [] else list_filter([
+         case when company is distinct from company0 then 'company' end,
+         case when description is distinct from description0 then 'description' end,
+         case when external_id is distinct from external_id0 then 'external_id' end,
+         case when location is distinct from location0 then 'location' end,
+         case when posted_at is distinct from posted_at0 then 'posted_at' end,
+         case when source is distinct from source0 then 'source' end,
+         case when title is distinct from title0 then 'title' end], lambda x: x is not null) end as changed
+from n
+"""
+
+
 def uncredited_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per board and environment, stored versions whose URL matches no job."""
     return V.uncredited_versions(read_table(spark, tables_dir, "posting_versions"),

@@ -87,6 +87,20 @@ def redate_job_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.redate_job_store(open_store(spark, tables_dir, "undated"), target)
 
 
+def withdraw_ingest_job(spark: SparkSession, tables_dir: str, source: str = "remotive", environment: str = "production",
+                        date_from="2025-10-06", date_to="2025-10-12") -> DataFrame:
+    """A copy of the stores without a board's faulty ingest; the jobs that went and came."""
+    target = Store.open(spark, work_dir(spark, "withdrawn"))
+    return etl.withdraw_ingest(open_store(spark, tables_dir, "faulty"), target, read_table(spark, tables_dir, "skill_terms"),
+                               source, environment, date_from, date_to)
+
+
+def split_environments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A store for each environment, written from the shared raw store; the jobs of all."""
+    tables = (read_table(spark, tables_dir, name) for name in ("posting_versions", "run_events", "skill_terms"))
+    return etl.split_environments(*tables, work_dir(spark, "environments"))
+
+
 def added_board_ingest_job(spark: SparkSession, tables_dir: str, environment: str = "production",
                            boards: tuple[str, ...] = ("partner_feed", "referral")) -> DataFrame:
     """Feed lines ingested board by board, with boards of the caller's own; one run per board."""

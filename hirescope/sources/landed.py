@@ -305,13 +305,10 @@ def canonical(df: DataFrame) -> DataFrame:
                        for c in CANONICAL_COLUMNS])
 
 
-def union_board_feeds(pages: DataFrame, search: str | None = None, limit: int | None = 100,
-                      boards: tuple[str, ...] = FEED_ORDER,
-                      normalizers: dict[str, Normalizer] | None = None) -> DataFrame:
-    """One canonical feed of several boards with ``feed_rank`` ordering it: boards in the given
-    order, then batch_id, page, item_pos.  An unknown board name raises ValueError."""
-    from hirescope.functions.ordering import ordered_ids
-
+def board_postings(pages: DataFrame, search: str | None = None, limit: int | None = 100,
+                   boards: tuple[str, ...] = FEED_ORDER, normalizers: dict[str, Normalizer] | None = None) -> DataFrame:
+    """The canonical postings of several boards in no order, with the number of their board in ``_board``.
+    An unknown board name raises ValueError."""
     registry = dict(NORMALIZERS)
     registry.update(normalizers or {})
     unknown = [b for b in boards if b not in registry]
@@ -322,6 +319,17 @@ def union_board_feeds(pages: DataFrame, search: str | None = None, limit: int |
     feed = parts[0]
     for part in parts[1:]:
         feed = feed.unionByName(part)
+    return feed
+
+
+def union_board_feeds(pages: DataFrame, search: str | None = None, limit: int | None = 100,
+                      boards: tuple[str, ...] = FEED_ORDER,
+                      normalizers: dict[str, Normalizer] | None = None) -> DataFrame:
+    """One canonical feed of several boards with ``feed_rank`` ordering it: boards in the given
+    order, then batch_id, page, item_pos.  An unknown board name raises ValueError."""
+    from hirescope.functions.ordering import ordered_ids
+
+    feed = board_postings(pages, search, limit, boards, normalizers)
     ranked = ordered_ids(feed, ["_board", "batch_id", "page", "item_pos"], "feed_rank")
     return ranked.select("batch_id", "page", "item_pos", "feed_rank", *CANONICAL_COLUMNS[3:])
 

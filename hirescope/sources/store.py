@@ -42,14 +42,16 @@ class Store:
     root: str
     base_dir: str | None = None
     own_jobs: bool = False
+    part: str = ""  # the folder of this store inside each table's folder, where several stores share a root
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, base_dir: str | None = None, own_jobs: bool = False) -> "Store":
+    def open(cls, spark: SparkSession, root: str, base_dir: str | None = None, own_jobs: bool = False,
+             part: str = "") -> "Store":
         """Open (creating empty tables where needed) a store at ``root`` over ``base_dir``.
 
         With ``own_jobs`` the job and skill tables of ``base_dir`` do not count.
         """
-        store = cls(spark, root.rstrip("/"), base_dir, own_jobs)
+        store = cls(spark, root.rstrip("/"), base_dir, own_jobs, part)
         for name in STORE_TABLES:
             # A range needs a file to be seen, so tables cut into ranges start with a row without id, which is never read.
             empty = spark.createDataFrame([(None,) * len(SCHEMAS[name])] if store.in_ranges(name) else [], SCHEMAS[name])
@@ -64,7 +66,7 @@ class Store:
         return self.own_jobs and name in JOB_TABLES
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}{self.part}"
 
     def read(self, name: str) -> DataFrame:
         if self.in_ranges(name):

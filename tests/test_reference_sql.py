@@ -18,6 +18,7 @@ CASES = [
     (market.skill_trend_matrix_job, market.SKILL_TREND_MATRIX_SQL),
     (market.skill_demand_by_company_job, market.SKILL_DEMAND_BY_COMPANY_SQL),
     (market.skills_asked_together_job, market.SKILLS_ASKED_TOGETHER_SQL),
+    (market.skill_demand_shift_job, market.SKILL_DEMAND_SHIFT_SQL),
     (market.source_facet_job, market.SOURCE_FACET_SQL),
     (market.skill_facet_job, market.SKILL_FACET_SQL),
     (market.posting_provenance_job, market.POSTING_PROVENANCE_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (monitoring.run_throughput_trend_job, monitoring.RUN_THROUGHPUT_TREND_SQL),
     (monitoring.ingest_volume_trend_job, monitoring.INGEST_VOLUME_TREND_SQL),
     (monitoring.version_history_job, monitoring.VERSION_HISTORY_SQL),
+    (monitoring.posting_edit_log_job, monitoring.POSTING_EDIT_LOG_SQL),
     (monitoring.uncredited_versions_job, monitoring.UNCREDITED_VERSIONS_SQL),
     (monitoring.time_buckets_job, monitoring.TIME_BUCKETS_SQL),
     (monitoring.first_n_per_batch_job, monitoring.FIRST_N_PER_BATCH_SQL),
