@@ -20,9 +20,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from hirescope.llm.arrow import map_rows
-from hirescope.llm.token_counts import SPACE, byte_characters
+from hirescope.llm.token_counts import SPACE, byte_characters, has_later_characters
 
 #: Encoded words and tested pairs remembered per task; a memory is emptied when full.
 REMEMBERED = 250_000
@@ -102,6 +103,7 @@ class WordCodes(dict):
         split, byte_level = content["pre_tokenizer"]["pretokenizers"]
         if steps != ["NFC", "Replace", "Lowercase"] or split["behavior"] != "Removed" or byte_level["type"] != "ByteLevel":
             raise ValueError("a tokenizer with lower-case words and dropped white space is needed")
+        self.library = Tokenizer.from_str(tokenizer_json)
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", f"[^{SPACE}"))
         self.encoder = PrefixEncoder(content["model"])
         self.characters = byte_characters()
@@ -116,15 +118,21 @@ class WordCodes(dict):
         self[word] = codes = struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.encoder.tokens.__getitem__, ids))
         return codes
 
+    def normal_words(self, text: str) -> list[str]:
+        if has_later_characters(text):
+            plain = self.library.normalizer.normalize_str(text)
+            return [plain[start:end] for _, (start, end) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+        # A capital sigma has one lower-case form here, also at the end of a word.
+        return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
     def encode(self, text: str) -> tuple[bytes, str]:
         """Packed ids of a text, and the text they decode to."""
         found = []
         for part in self.special_split.split(text):
             if part in self.special:
                 found.append(self.special[part])
-            else:  # a capital sigma has one lower-case form here, also at the end of a word
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += map(self.__getitem__, self.words.findall(plain))
+            else:
+                found += map(self.__getitem__, self.normal_words(part))
         return b"".join([ids for ids, _ in found]), " ".join([decoded for _, decoded in found])
 
 

@@ -8,6 +8,7 @@ into pre-tokens and adds one for each pre-token in the table.  Only the others a
 from __future__ import annotations
 
 import json
+import unicodedata
 from functools import lru_cache
 
 import regex
@@ -27,6 +28,21 @@ PRE_TOKEN = regex.compile(
 REMEMBERED = 250_000
 
 
+@lru_cache(maxsize=1)
+def later_characters() -> frozenset[str]:
+    """Letters, numbers and marks that are not in Unicode 3.2.
+
+    Python, its regex package and the tokenizers library each know another version of Unicode.  They agree on older
+    characters, so only texts with one of these rare ones are cut and normalised by the library itself.
+    """
+    known = regex.findall(r"[\p{L}\p{N}\p{M}]", "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000)))))
+    return frozenset(c for c in known if unicodedata.ucd_3_2_0.category(c) == "Cn")
+
+
+def has_later_characters(text: str) -> bool:
+    return not text.isascii() and not later_characters().isdisjoint(text)
+
+
 def byte_characters() -> dict[int, int]:
     """How byte-level BPE writes bytes: printable ones as themselves, the others as characters from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -38,7 +54,7 @@ class TokenCounter(dict):
 
     def __init__(self, tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model, self.characters = tokenizer.model, byte_characters()
+        self.model, self.cut, self.characters = tokenizer.model, tokenizer.pre_tokenizer, byte_characters()
         special = sorted((t["content"] for t in json.loads(tokenizer_json)["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
         strings = [tokenizer.decoder.decode([token]) for token in tokenizer.get_vocab(with_added_tokens=False)]
@@ -54,10 +70,15 @@ class TokenCounter(dict):
         self[piece] = length = len(merged)
         return length
 
+    def pre_tokens(self, text: str) -> list[str]:
+        if has_later_characters(text):
+            return [text[start:end] for _, (start, end) in self.cut.pre_tokenize_str(text)]
+        return PRE_TOKEN.findall(text)
+
     def count(self, text: str) -> int:
         """Tokens of a text; special strings count as one token each."""
         parts = self.special.split(text)
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, PRE_TOKEN.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.pre_tokens(part))) for part in parts)
 
 
 @lru_cache(maxsize=2)

@@ -106,7 +106,9 @@ def tokenizer_json(name):
 
 # Made-up strings with special tokens, odd white space, case rules and combining marks.
 ODD = ["<|endoftext|>a <|endoftext|>", "ΣΑΣ İstanbul ǅ", "é̸ KÅ", "a  b\x1c c\x85", "it's WE'LL 12三 😀!!",
-       "  lead", "trail   ", "\n\n x\r\n", "a" * 3000]
+       "  lead", "trail   ", "\n\n x\r\n", "a" * 3000, "a\u088f's \u1c89B"]
+# Letters, numbers and marks that different versions of Unicode know, each in a text of its own.
+ODD += [f"a{chr(c)}b {chr(c)}'s 1{chr(c)}\u0323\u0301" for c in range(0x370, 0x32000, 61) if not 0xD800 <= c < 0xE000]
 
 
 def test_encoding_equals_the_library(spark):
