@@ -2,16 +2,17 @@
 
 Two fingerprints that differ in d bits have bit counts per segment whose Manhattan distance is at most
 d.  So the counts are a coarse map of the fingerprints: whoever has no other fingerprint near it on the
-map has no near-copy.  The map is searched through grid cells, and what remains is verified bit by bit.
+map has no near-copy.  The map is joined through grid cells, and the pairs in reach are verified bit by bit.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,6 +21,8 @@ from hirescope.llm.components import connected_components
 
 #: Shingles whose bits are counted at once.
 BLOCK = 100_000
+#: Fingerprints of one grid cell that are compared with each other.
+CROWD = 64
 
 
 def fingerprint(text: str | None, words_per_shingle: int) -> int:
@@ -38,34 +41,65 @@ def fingerprint(text: str | None, words_per_shingle: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(">i8")[0])
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) that join every two distinct fingerprints at most ``max_bits`` (1 or 2) bits apart.
+def sorted_segments(fingerprint: Column) -> Column:
+    """The fingerprint with the bits of each two-bit segment in order, so that it holds only their counts.
 
-    ``fingerprints`` has one column, ``fingerprint``, without repeats.  Segments are two bits long, and
-    their counts stand packed in one number.  With the segments in ``max_bits + 3`` groups, a pair in reach
-    has equal counts in at least three whole groups; the counts of three groups name a grid cell.  Only
-    fingerprints that share a cell go on.  They are not paired within cells, as a cell may hold any
-    number of them: each is sent to all numbers one bit away and to itself, and two fingerprints at most
-    two bits apart meet at one of these.  No more than 65 can meet at one number.
+    The bits that differ between two such numbers are the Manhattan distance between the counts.
+    """
+    low, shifted = F.lit(0x5555555555555555), F.shiftrightunsigned(fingerprint, 1)
+    return fingerprint.bitwiseOR(shifted).bitwiseAND(low).bitwiseOR(
+        F.shiftleft(fingerprint.bitwiseAND(shifted).bitwiseAND(low), 1))
+
+
+def grid_cells(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, grid, cell) of the cells that each fingerprint lies in, one in each grid.
+
+    With the segments in ``max_bits + 3`` groups, the counts of a pair in reach are equal in at least three whole groups.
+    There is a grid for every three groups, and their counts name a cell, so the pair shares one.
     """
-    bits, high, low = F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1), F.lit(0x5555555555555555)
-    counts = bits.bitwiseXOR(high).bitwiseAND(low).bitwiseOR(F.shiftleft(bits.bitwiseAND(high).bitwiseAND(low), 1))
     groups = [sum(3 << 2 * i for i in range(32) if i % (max_bits + 3) == g) for g in range(max_bits + 3)]
     masks = [sum(kept) for kept in combinations(groups, 3)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    cells = fingerprints.select("fingerprint", F.posexplode(F.array(*(counts.bitwiseAND(F.lit(m)) for m in signed))))
-    # The number of cells in which a fingerprint is alone; those alone in every cell have no near-copy.
-    alone = (cells.groupBy("pos", "col").agg(F.count("*").alias("n"), F.min("fingerprint").alias("fingerprint"))
-             .where("n = 1").groupBy("fingerprint").count().where(F.col("count") == len(masks)))
-    near = fingerprints.join(alone, "fingerprint", "left_anti")
+    counts = sorted_segments(F.col("fingerprint"))
+    return fingerprints.select("fingerprint", F.posexplode(
+        F.array(*(counts.bitwiseAND(F.lit(m)) for m in signed))).alias("grid", "cell"))
+
+
+def crowded_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between fingerprints in reach, however many of them there are, without pairing them.
+
+    Each is sent to all numbers one bit away and to itself.  Two that are two bits apart meet at one of these, where no
+    more than 65 can meet.
+    """
     steps = [0] + [1 << i for i in range(63)] + [-(1 << 63)]
-    meeting = near.select("fingerprint", F.explode(F.array(*map(F.lit, steps))).alias("step")).select(
+    meeting = fingerprints.select("fingerprint", F.explode(F.array(*map(F.lit, steps))).alias("step")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("step")).alias("at"))
     if max_bits == 1:  # at a number between two fingerprints these are two bits apart: only the number itself links
-        own = near.select(F.col("fingerprint").alias("at"))
+        own = fingerprints.select(F.col("fingerprint").alias("at"))
         return meeting.join(own, "at").select(F.col("fingerprint").alias("a"), F.col("at").alias("b")).where("a != b")
     met = meeting.groupBy("at").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
-    return met.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a != b").distinct()
+    return met.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a != b")
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) that join every two distinct fingerprints at most ``max_bits`` (1 or 2) bits apart.
+
+    ``fingerprints`` has one column, ``fingerprint``, without repeats.  Those alone in all their grid cells have no
+    near-copy.  The others are joined within cells: a pair goes on if its Manhattan distance is in reach, and is a link if
+    its bits are too.  A cell of more than ``crowd`` fingerprints is not joined; ``crowded_links`` finds its links.
+    """
+    cells, grids = grid_cells(fingerprints, max_bits), comb(max_bits + 3, 3)
+    alone = (cells.groupBy("grid", "cell").agg(F.count("*").alias("n"), F.min("fingerprint").alias("fingerprint"))
+             .where("n = 1").groupBy("fingerprint").count().where(F.col("count") == grids))
+    near = grid_cells(fingerprints.join(alone, "fingerprint", "left_anti").checkpoint(), max_bits)
+    sizes = near.groupBy("grid", "cell").count()
+    joined = near.join(sizes.where(F.col("count").between(2, crowd)), ["grid", "cell"], "left_semi")
+    pairs = joined.withColumnRenamed("fingerprint", "a").join(
+        joined.withColumnRenamed("fingerprint", "b"), ["grid", "cell"]).where("a < b")
+    manhattan = F.bit_count(sorted_segments(F.col("a")).bitwiseXOR(sorted_segments(F.col("b"))))
+    links = pairs.where(manhattan <= max_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    crowded = near.join(sizes.where(F.col("count") > crowd), ["grid", "cell"], "left_semi").select("fingerprint").distinct()
+    return links.select("a", "b").union(crowded_links(crowded, max_bits).select("a", "b")).distinct()
 
 
 def near_copies(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:

@@ -92,6 +92,35 @@ def test_near_copies_equal_brute_force(spark):
     assert kept.columns == table(spark).columns and kept.count() == len(set(group.values()))
 
 
+@pytest.mark.parametrize("max_bits", [1, 2])
+@pytest.mark.parametrize("crowd", [1, 4, 64])
+def test_fingerprint_links_equal_brute_force(spark, max_bits, crowd):
+    """Random fingerprints with neighbours up to three bits away, and a crowd around zero."""
+    draw = random.Random(7)
+    numbers = {0, -1, *(1 << i for i in range(63)), *((1 << i) | (1 << 40) for i in range(0, 40, 3))}
+    for _ in range(60):
+        base = draw.getrandbits(64)
+        for bits in (0, 1, 2, 3):
+            near = base ^ sum(1 << i for i in draw.sample(range(64), bits))
+            numbers.add(near - (1 << 64) if near >> 63 else near)
+    links = near_copies.fingerprint_links(spark.createDataFrame([(n,) for n in numbers], "fingerprint long"), max_bits, crowd)
+
+    def groups(pairs):
+        group = {n: n for n in numbers}
+        changed = True
+        while changed:
+            changed = False
+            for a, b in pairs:
+                least = min(group[a], group[b])
+                changed |= group[a] != group[b]
+                group[a] = group[b] = least
+        return group
+
+    found = [tuple(r) for r in links.collect()]
+    wanted = [(a, b) for a in numbers for b in numbers if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits]
+    assert groups(found) == groups(wanted) and len(found) == len(set(found))
+
+
 def test_documents_without_an_id_stay_once(spark):
     texts = {"with an id": prose(50, 200), "alone": prose(51, 200), "twice": prose(52, 200)}
     ids = [(1, "with an id"), (None, "with an id"), (None, "alone"), (None, "twice"), (None, "twice")]
