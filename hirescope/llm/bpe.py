@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import struct
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import regex
@@ -103,7 +103,7 @@ class WordCodes(dict):
         split, byte_level = content["pre_tokenizer"]["pretokenizers"]
         if steps != ["NFC", "Replace", "Lowercase"] or split["behavior"] != "Removed" or byte_level["type"] != "ByteLevel":
             raise ValueError("a tokenizer with lower-case words and dropped white space is needed")
-        self.library = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", f"[^{SPACE}"))
         self.encoder = PrefixEncoder(content["model"])
         self.characters = byte_characters()
@@ -118,6 +118,11 @@ class WordCodes(dict):
         self[word] = codes = struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.encoder.tokens.__getitem__, ids))
         return codes
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's tokenizer, which few texts need."""
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def normal_words(self, text: str) -> list[str]:
         if has_later_characters(text):
             plain = self.library.normalizer.normalize_str(text)
