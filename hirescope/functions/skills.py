@@ -93,15 +93,27 @@ def term_shapes(terms: DataFrame) -> DataFrame:
 
 
 def word_runs(text: Column) -> tuple[Column, Column]:
-    """(words, separators) of lower(text): its maximal runs of word characters, and the
+    """(words, separators) of a text: its maximal runs of word characters, and the
     len(words) + 1 runs between them (the first before the first word, the last after the last)."""
-    lowered = F.lower(text)
-    return F.regexp_extract_all(lowered, F.lit(WORD_RUN), 0), F.split(lowered, WORD_RUN, -1)
+    return F.regexp_extract_all(text, F.lit(WORD_RUN), 0), F.split(text, WORD_RUN, -1)
+
+
+def framed(text: Column) -> Column:
+    """The lower-cased text between two line breaks, so that every word of it has a separator on both sides."""
+    return F.concat(F.lit("\n"), F.lower(text), F.lit("\n"))
+
+
+def parts_from(text: Column, first_words: list[str], max_words: int) -> Column:
+    """array<string>: the parts of a framed text that start with one of ``first_words``, each with up to
+    ``max_words`` words and the whole separators around and between them.  Parts may overlap."""
+    start = f"{_NON_WORD}++(?:{'|'.join(first_words)})(?!{_WORD_CHAR})"
+    more = f"(?:{_NON_WORD}++{_WORD_CHAR}++){{0,{max_words - 1}}}{_NON_WORD}++"
+    return F.regexp_extract_all(text, F.lit(f"(?=({start}{more})){start}"), 1)
 
 
 def word_grams(words: Column, seps: Column, max_words: int, first_words: list[str] | None = None) -> Column:
-    """array<struct<gram, before, after, at_start, at_end>>: every run of 1..max_words consecutive
-    words with its inner separators, and the separator runs around it.
+    """array<struct<gram, before, after>>: every run of 1..max_words consecutive words with its inner
+    separators, and the separator runs around it.
 
     ``first_words`` leaves out the runs that start with any other word.
 
@@ -115,9 +127,7 @@ def word_grams(words: Column, seps: Column, max_words: int, first_words: list[st
             parts = [F.get(words, k)]
             for j in range(1, m):
                 parts += [F.get(seps, k + j), F.get(words, k + j)]
-            return F.struct(F.concat(*parts).alias("gram"), F.get(seps, k).alias("before"),
-                            F.get(seps, k + m).alias("after"), (k == 0).alias("at_start"),
-                            (k + m == n).alias("at_end"))
+            return F.struct(F.concat(*parts).alias("gram"), F.get(seps, k).alias("before"), F.get(seps, k + m).alias("after"))
         return gram_at
 
     def starts(m: int) -> Column:
@@ -126,15 +136,13 @@ def word_grams(words: Column, seps: Column, max_words: int, first_words: list[st
 
     per_width = [F.when(n >= m, F.transform(starts(m), grams_of_width(m)))
                  for m in range(1, max_words + 1)]
-    return F.flatten(F.array(*[F.coalesce(g, F.array().cast(
-        "array<struct<gram:string,before:string,after:string,at_start:boolean,at_end:boolean>>"))
-        for g in per_width]))
+    return F.flatten(F.array(*[F.coalesce(g, F.array().cast("array<struct<gram:string,before:string,after:string>>"))
+                               for g in per_width]))
 
 
-def symbols_fit(prefix: Column, suffix: Column, before: Column, after: Column, at_start: Column,
-                at_end: Column) -> Column:
+def symbols_fit(prefix: Column, suffix: Column, before: Column, after: Column) -> Column:
     """The prefix ends the separator before the gram and the suffix starts the one after it,
-    each leaving a non-word character (or the text's edge) beyond it."""
-    head = (prefix == "") | (before.endswith(prefix) & ((F.length(before) > F.length(prefix)) | at_start))
-    tail = (suffix == "") | (after.startswith(suffix) & ((F.length(after) > F.length(suffix)) | at_end))
+    each leaving a non-word character beyond it, which ``framed`` adds at the text's edges."""
+    head = (prefix == "") | (before.endswith(prefix) & (F.length(before) > F.length(prefix)))
+    tail = (suffix == "") | (after.startswith(suffix) & (F.length(after) > F.length(suffix)))
     return head & tail

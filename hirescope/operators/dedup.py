@@ -96,6 +96,7 @@ def accept_in_order(candidates: DataFrame, claimed_urls: DataFrame | None = None
         if claimed is not None:
             remaining = remaining.join(claimed.select(F.col(own).alias(name)).where(F.col(name).isNotNull()), name, "left_anti")
 
+    remaining = stored(remaining)  # each step reads its rows several times, and keys can be costly to compute
     accepted = None
     while True:
         remaining = with_first(remaining)

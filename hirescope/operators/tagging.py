@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import (WORD_RUN, compile_terms, dictionary_terms, named_skills, symbols_fit, term_shapes,
-                                        word_grams, word_runs)
+from hirescope.functions.skills import (WORD_RUN, compile_terms, dictionary_terms, framed, named_skills, parts_from,
+                                        symbols_fit, term_shapes, word_grams, word_runs)
 
 
 def tag_skills(jobs: DataFrame, skill_terms: DataFrame, dictionary: str = "default",
@@ -31,6 +31,8 @@ def tag_skills(jobs: DataFrame, skill_terms: DataFrame, dictionary: str = "defau
 
 #: First words of a dictionary that the plan may hold; beyond that, every run of words meets the terms.
 MAX_FIRST_WORDS = 2_000
+#: First words that one regex looks for, trying each at every word; with more, it is faster to look up all words.
+FEW_FIRST_WORDS = 100
 
 
 def _tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -42,14 +44,17 @@ def _tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     parts = []
     if max_words:
         first = [r[0] for r in worded.select(F.regexp_extract("core", WORD_RUN, 0)).distinct().limit(MAX_FIRST_WORDS + 1).collect()]
-        words, seps = word_runs(F.col("description"))
-        runs = jobs.select(F.col("id").alias("job_id"), words.alias("words"), seps.alias("seps"))
+        texts = jobs.select(F.col("id").alias("job_id"), framed(F.col("description")).alias("text"))
+        if len(first) <= FEW_FIRST_WORDS:
+            parts_of = texts.select("job_id", parts_from(F.col("text"), first, max_words).alias("texts"))
+            texts = parts_of.select("job_id", F.explode("texts").alias("text"))
+        words, seps = word_runs(F.col("text"))
+        runs = texts.select("job_id", words.alias("words"), seps.alias("seps"))
         grams = runs.select("job_id", F.explode(word_grams(
             F.col("words"), F.col("seps"), max_words, first if len(first) <= MAX_FIRST_WORDS else None)).alias("g")) \
             .select("job_id", "g.*")
         hits = grams.join(worded, grams["gram"] == worded["core"], "inner").filter(
-            symbols_fit(F.col("prefix"), F.col("suffix"), F.col("before"), F.col("after"), F.col("at_start"),
-                        F.col("at_end")))
+            symbols_fit(F.col("prefix"), F.col("suffix"), F.col("before"), F.col("after")))
         parts.append(hits.select("job_id", "skill"))
     if symbolic:
         parts.append(jobs.select(F.col("id").alias("job_id"),

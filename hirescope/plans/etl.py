@@ -86,22 +86,24 @@ def raw_to_jobs(versions: DataFrame, jobs: DataFrame | None, lenient_dates: bool
     column ``apart`` never compete: each of its values gets jobs of its own, from an empty job store.
     """
     kept_apart = [] if apart is None else [apart]
-    rows = unique_versions(versions.select("id", "title", "company", "location", "url", "posted_at", *kept_apart))
-    rows = rows.filter(non_blank(F.col("url")))
+    columns = ("id", "title", "company", "location", "url", "posted_at", *kept_apart)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        rows = rows.filter(F.col("title").isNotNull()).withColumn("posted_at", posted_date(F.col("posted_at"), lenient_dates))
+        return rows.withColumn("hash", fingerprint(F.col("title"), F.col("company"), F.col("location"), F.col("posted_at")))
+
+    with_url = versions.filter(non_blank(F.col("url")))
+    rows = unique_versions(with_url.select(*columns))
     null_titles = rows.filter(F.col("title").isNull()).select("id", "url")
-    rows = rows.filter(F.col("title").isNotNull()).withColumn("posted_date",
-                                                             posted_date(F.col("posted_at"), lenient_dates))
-    rows = rows.withColumn("fp", fingerprint(F.col("title"), F.col("company"), F.col("location"), F.col("posted_date")))
     if apart is None:
-        accepted = accept_in_order(rows.select("id", "url", "fp"), claimed_urls=jobs.select("url"),
-                                   claimed_keys=jobs.select(F.col("hash").alias("fp")))
+        accepted = accept_in_order(keyed(rows).select("id", "url", "hash"), claimed_urls=jobs.select("url"),
+                                   claimed_keys=jobs.select("hash"), key_col="hash")
     else:
-        accepted = accept_in_order(rows.select("id", *(F.struct(apart, key).alias(key) for key in ("url", "fp"))))
-    # Descriptions are fetched for accepted rows only; those of the whole store never enter a shuffle for distinct rows.
-    texts = unique_versions(versions.select("id", "description").join(accepted.select("id"), "id", "left_semi"))
-    new_jobs = rows.join(texts, "id").select(
-        "id", "title", "company", "location", "url", F.col("posted_date").alias("posted_at"), "description",
-        F.col("fp").alias("hash"), *kept_apart)
+        accepted = accept_in_order(keyed(rows).select("id", *(F.struct(apart, key).alias(key) for key in ("url", "hash"))),
+                                   key_col="hash")
+    # Descriptions are read for accepted rows only; those of the whole store never enter a shuffle for distinct rows.
+    whole = unique_versions(with_url.select(*columns, "description").join(accepted, "id", "left_semi"))
+    new_jobs = keyed(whole).select(*JOB_COLUMNS, *kept_apart)
     return JobBuild(new_jobs, null_titles)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.dates import bucket_6h, bucket_day, bucket_week, iso_date, posted_date, resolve_grain
 from hirescope.functions.hashing import VERSION_HASH_KEYS, fingerprint, url_key16, version_hash, version_hash_of_object
+from hirescope.functions.once import computed_once
 from hirescope.functions.skills import named_skills
 from hirescope.functions.text import clean_board_description, display_text, ilike_contains, preview
 from hirescope.operators.filters import location_predicate
@@ -72,6 +73,18 @@ def test_feed_hash_keeps_the_types_of_values(spark, url):
     assert spark.range(1).select(version_hash_of_object(values)).first()[0] == _sha256(expected)
 
 
+def test_a_costly_value_is_computed_once_for_each_row(spark):
+    # Random numbers differ each time they are computed.
+    same = computed_once(F.rand(), lambda x: F.when(x >= 0, x).otherwise(-x) == x)
+    assert all(r[0] for r in spark.range(50).select(same).collect())
+
+
+def test_feed_hash_reads_an_object_once(spark):
+    values = F.from_json(F.col("line"), "map<string,variant>")
+    hashed = spark.createDataFrame([("{}",)], "line string").select(version_hash_of_object(values))
+    assert str(hashed._jdf.queryExecution().analyzed()).count("from_json") <= 2  # the value, and the name of the column
+
+
 def test_fingerprints_have_known_digests(spark):
     known = {("  Eng\t", "ACME", "Berlin", "2026-01-10"): "eng|acme|berlin|2026-01-10",
              ("Eng", " acme ", " berlin", "20260110"): "eng|acme|berlin|2026-01-10",
